@@ -1,0 +1,20 @@
+"""Dimension joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it holds at most this many rows.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast only after checking it is small; otherwise leave the
+    choice to the planner (a shuffle join, or adaptive execution's own broadcast).
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap for a small
+    dimension and bounded for a large one."""
+    if len(dim.limit(max_rows + 1).collect()) <= max_rows:
+        return F.broadcast(dim)
+    return dim

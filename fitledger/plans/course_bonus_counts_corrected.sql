@@ -1,0 +1,33 @@
+-- Per active full-time coach row: eligible sessions per course name, the
+-- eligible total and the ineligible rest, by row kind; zero counts omitted.
+WITH coach1 AS (
+    SELECT DISTINCT coach_id, nickname, name, region, employee_id
+    FROM coaches WHERE status = '上线' AND occupation_type = 'fulltime'
+),
+assigned AS (
+    SELECT c.*, p.session_id
+    FROM coach1 c JOIN (SELECT relation_id, session_id, coach_id, start_ts
+    FROM assignments
+    WHERE snapshot_date = DATE '2019-07-24'
+      AND CAST(start_ts AS DATE) BETWEEN DATE '2019-06-26' AND DATE '2019-07-25') p ON p.coach_id = c.coach_id
+),
+eligible AS (
+    SELECT DISTINCT session_id, course_id FROM sessions
+    WHERE status = 2 AND course_id IN ('5a1c0000c0c5000000000100', '5a1fd41fc0c5000000000125', '5a23a83ec0c500000000014a', '5a2b507cc0c5000000000194', '5a2f249bc0c50000000001b9', '5a32f8bac0c50000000001de', '5a3aa0f8c0c5000000000228', '5a3e7517c0c500000000024d', '5a49f174c0c50000000002bc', '5a60ea2ec0c500000000039a') AND (abnormal_type IS NULL OR abnormal_type = 'late')
+),
+named AS (
+    SELECT DISTINCT e.session_id, n.course_name
+    FROM eligible e LEFT JOIN courses n ON n.course_id = e.course_id
+)
+SELECT a.coach_id, 'course' AS row_kind, nm.course_name, a.nickname, a.name, a.region, a.employee_id,
+       COUNT(DISTINCT a.session_id) AS session_count
+FROM assigned a JOIN named nm ON nm.session_id = a.session_id
+GROUP BY ALL
+UNION ALL
+SELECT a.coach_id, 'total', NULL, a.nickname, a.name, a.region, a.employee_id, COUNT(DISTINCT a.session_id)
+FROM assigned a WHERE a.session_id IN (SELECT session_id FROM eligible)
+GROUP BY ALL
+UNION ALL
+SELECT a.coach_id, 'ineligible', NULL, a.nickname, a.name, a.region, a.employee_id, COUNT(DISTINCT a.session_id)
+FROM assigned a WHERE a.session_id NOT IN (SELECT session_id FROM eligible)
+GROUP BY ALL

@@ -30,6 +30,9 @@ def shared_scratch(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not root:
+        existing = spark.sparkContext.getCheckpointDir()
+        if existing:
+            return existing
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

@@ -107,13 +107,19 @@ def assignment_start_check(
     assignments: DataFrame, sessions: DataFrame, rules: SettlementRules = SETTLEMENT_AS_WRITTEN
 ) -> DataFrame:
     """Assignment rows of the snapshot whose session is missing, whose start is NULL,
-    or whose start matches no version of the session; one row per failing row."""
-    starts = sessions.groupBy("session_id").agg(F.collect_set("start_ts").alias("_starts"))
-    rows = snapshot(assignments, rules.snapshot).join(starts, "session_id", "left")
+    or whose start matches no version of the session; one row per failing row.
+
+    Both lookups are joins to distinct keys (session ids, and session-start
+    pairs), so no per-session list is ever built."""
+    known = sessions.select("session_id").distinct().withColumn("_known", F.lit(True))
+    starts = sessions.select("session_id", "start_ts").distinct().withColumn("_start_ok", F.lit(True))
+    rows = snapshot(assignments, rules.snapshot).join(known, "session_id", "left").join(
+        starts, ["session_id", "start_ts"], "left"
+    )
     issue = (
-        F.when(F.col("_starts").isNull(), F.lit("missing_session"))
+        F.when(F.col("_known").isNull(), F.lit("missing_session"))
         .when(F.col("start_ts").isNull(), F.lit("null_start"))
-        .when(~F.array_contains(F.col("_starts"), F.col("start_ts")), F.lit("start_mismatch"))
+        .when(F.col("_start_ok").isNull(), F.lit("start_mismatch"))
     )
     return rows.select("relation_id", "session_id", "coach_id", "start_ts", issue.alias("issue")).where(
         F.col("issue").isNotNull()

@@ -230,11 +230,13 @@ def daily_active_reactors(reactions: DataFrame, rules: CommunityRules = COMMUNIT
 def unknown_authors(
     posts: DataFrame, user_levels: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN
 ) -> DataFrame:
+    """Authors of live posts with no level row.  Posts are aggregated per author
+    before the anti-join, so a prolific account joins as one row."""
     known = snapshot(user_levels, rules.level_snapshot).select(F.col("user_id").alias("author_id"))
-    rows = live_posts(posts, rules).join(known, "author_id", "left_anti")
-    return rows.groupBy("author_id").agg(
+    per_author = live_posts(posts, rules).groupBy("author_id").agg(
         F.count(F.lit(1)).alias("live_posts"), F.max("post_date").alias("last_post_date")
     )
+    return per_author.join(known, "author_id", "left_anti")
 
 
 # ------------------------------------------------------------------ level history

@@ -63,10 +63,12 @@ def write_partition(df: DataFrame, path: str, column: str, value: dt.date | str
 
 
 def write_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace every partition of ``column`` present in ``df``; other partitions stay."""
+    """Replace every partition of ``column`` present in ``df``; other partitions stay.
+
+    Rows are not gathered per partition value first: a period holding most of
+    the rows is still written by many tasks in parallel."""
     (
-        df.repartition(column)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)

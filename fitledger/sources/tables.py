@@ -36,6 +36,24 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 
+# Paths whose file schema was already checked, per Spark application.  Inferring
+# a Parquet schema runs a Spark job; once a path has passed the check, later
+# reads pass the declared schema and skip that job.
+_CHECKED_PATHS: set[tuple[str, str, str]] = set()
+
+
+def read_checked(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read table ``name`` at ``path``: its file schema is checked against the
+    declared one on the first read in this application; later reads use the
+    declared schema directly."""
+    key = (spark.sparkContext.applicationId, name, path)
+    if key in _CHECKED_PATHS:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    df = check_schema(name, spark.read.parquet(path))
+    _CHECKED_PATHS.add(key)
+    return df
+
+
 class Warehouse:
     """Reads the report inputs from one folder, checking each schema once."""
 
@@ -48,8 +66,7 @@ class Warehouse:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name}")
         if name not in self._checked:
-            df = self.spark.read.parquet(table_path(self.root, name))
-            self._checked[name] = check_schema(name, df)
+            self._checked[name] = read_checked(self.spark, name, table_path(self.root, name))
         return self._checked[name]
 
     def snapshot(self, name: str, day: dt.date) -> DataFrame:

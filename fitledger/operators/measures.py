@@ -31,9 +31,18 @@ class MeasureSource:
         return self.rows.groupBy(key).agg(*self.aggregates)
 
 
-def aggregate_sources(key: str, sources: Sequence[MeasureSource]) -> DataFrame:
-    """Every source's measures per key, from one union and one aggregation."""
+def aggregate_sources(
+    key: str | Sequence[str], sources: Sequence[MeasureSource], aggregates: Sequence[Column] | None = None
+) -> DataFrame:
+    """Every source's measures per key, from one union and one aggregation.
+
+    ``key`` may hold several columns (e.g. the user and a variant tag carried by
+    every source row); ``aggregates`` replaces the sources' own list when
+    several sources share private column names that the key keeps apart."""
     union = sources[0].rows
     for source in sources[1:]:
         union = union.unionByName(source.rows, allowMissingColumns=True)
-    return union.groupBy(key).agg(*[agg for source in sources for agg in source.aggregates])
+    keys = [key] if isinstance(key, str) else list(key)
+    if aggregates is None:
+        aggregates = [agg for source in sources for agg in source.aggregates]
+    return union.groupBy(*keys).agg(*aggregates)

@@ -248,11 +248,11 @@ def raw_user_features(tables: dict[str, DataFrame], rules: CommunityRules = COMM
     return follower_band(tables["user_levels"], rules).join(measures, "user_id")
 
 
-def user_feature_table(tables: dict[str, DataFrame], rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
-    """The wide per-user feature table: activity capped, sent engagement and honors
-    zero-filled, likes sent zero-filled then capped; received sums keep NULLs."""
-    raw = raw_user_features(tables, rules)
+def finish_features(raw: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Cap activity, zero-fill sent engagement and honors, zero-fill then cap likes
+    sent, and add the inactivity penalty; received sums keep NULLs."""
     caps = rules.caps
+    extra = [c for c in raw.columns if c == "variant"]
     return raw.select(
         "user_id",
         "user_name",
@@ -270,7 +270,47 @@ def user_feature_table(tables: dict[str, DataFrame], rules: CommunityRules = COM
         F.when(F.col("week_posts") == 0, F.lit(rules.model.inactivity_points)).otherwise(F.lit(0)).cast("int").alias(
             "inactivity_penalty"
         ),
+        *extra,
+    )
+
+
+def user_feature_table(tables: dict[str, DataFrame], rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """The wide per-user feature table: activity capped, sent engagement and honors
+    zero-filled, likes sent zero-filled then capped; received sums keep NULLs."""
+    return finish_features(raw_user_features(tables, rules), rules)
+
+
+def paired_scores(
+    tables: dict[str, DataFrame],
+    written: CommunityRules = COMMUNITY_AS_WRITTEN,
+    corrected: CommunityRules = COMMUNITY_CORRECTED,
+) -> DataFrame | None:
+    """Score rows of two rule variants from one aggregation, tagged by ``variant``
+    ('written' or 'corrected').
+
+    Every measure source of both variants carries the variant tag and all of
+    them are aggregated by (user, variant) in a single shuffle; the level rows are
+    joined once.  Returns None when the variants differ in anything but their
+    filters and band points (caps, weights or level snapshot), which this
+    shared plan does not cover."""
+    if (written.caps, written.model, written.level_snapshot) != (corrected.caps, corrected.model, corrected.level_snapshot):
+        return None
+    variants = {"written": written, "corrected": corrected}
+    sources = []
+    for name, rules in variants.items():
+        for source in _sources(tables, rules):
+            sources.append(MeasureSource(source.rows.withColumn("variant", F.lit(name)), source.aggregates))
+    shared = [agg for source in _sources(tables, written) for agg in source.aggregates]
+    measures = aggregate_sources(["user_id", "variant"], sources, shared).where(F.col("live_posts") > 0)
+    levels = snapshot(tables["user_levels"], written.level_snapshot).select(
+        "user_id", "user_name", "level", "followers",
+        *[band_points(F.col("followers"), r.bands).alias(f"_points_{n}") for n, r in variants.items()],
+    )
+    joined = levels.join(measures, "user_id").withColumn(
+        "follower_points",
+        F.when(F.col("variant") == "written", F.col("_points_written")).otherwise(F.col("_points_corrected")),
     )
+    return score_components(finish_features(joined, written), written)
 
 
 def score_components(features: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:

@@ -26,6 +26,7 @@ from .community import (
     RECEIVED,
     live_posts,
     load_tables,
+    paired_scores,
     raw_user_features,
     unsorted_community_score,
     user_feature_table,
@@ -291,8 +292,29 @@ def run_engagement_by_follower_band(spark: SparkSession, data_dir: str) -> DataF
     return engagement_by_follower_band(user_feature_table(load_tables(spark, data_dir)))
 
 
+def paired_score_delta(paired: DataFrame) -> DataFrame:
+    """``score_delta`` from variant-tagged score rows of one shared plan."""
+    is_written = F.col("variant") == "written"
+    pairs = paired.groupBy("user_id", "followers").agg(
+        F.max(F.when(is_written, F.col("score"))).alias("score_written"),
+        F.max(F.when(~is_written, F.col("score"))).alias("score_corrected"),
+        F.count_if(is_written).alias("_n"),
+    )
+    return pairs.select(
+        "user_id",
+        "followers",
+        "score_written",
+        "score_corrected",
+        (F.col("score_corrected") - F.col("score_written")).alias("delta"),
+        F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_copy"),
+    ).drop("_copy")
+
+
 def run_score_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_tables(spark, data_dir)
+    paired = paired_scores(tables, COMMUNITY_AS_WRITTEN, COMMUNITY_CORRECTED)
+    if paired is not None:
+        return paired_score_delta(paired)
     return score_delta(
         unsorted_community_score(tables, COMMUNITY_AS_WRITTEN), unsorted_community_score(tables, COMMUNITY_CORRECTED)
     )

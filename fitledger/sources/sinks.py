@@ -17,11 +17,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_scratch(spark: SparkSession) -> str:
@@ -120,18 +123,32 @@ class VersionedTable:
 
 
 class ChangelogTable:
-    """Absolute per-key values written by streaming micro-batches, one partition per batch."""
+    """Absolute per-key values written by streaming micro-batches, one partition per batch.
+
+    The row schema is stored beside the data (``_schema``, ignored by Parquet
+    discovery), so a table that has not received a batch yet reads as empty."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
         self.path = path
         self.keys = keys
 
+    def declare(self, schema: T.StructType) -> None:
+        text = self.spark.createDataFrame([(schema.json(),)], "schema string")
+        text.coalesce(1).write.mode("overwrite").text(os.path.join(self.path, "_schema"))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         write_partition(batch, self.path, "batch_id", int(batch_id))
 
     def current(self) -> DataFrame:
-        return _latest_per_key(self.spark.read.parquet(self.path), self.keys, "batch_id")
+        try:
+            rows = self.spark.read.parquet(self.path)
+        except AnalysisException as exc:
+            if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+                raise
+            declared = self.spark.read.text(os.path.join(self.path, "_schema")).first()[0]
+            return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(declared)))
+        return _latest_per_key(rows, self.keys, "batch_id")
 
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:

@@ -43,6 +43,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 def _start(agg: DataFrame, keys: list[str], table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     sink = ChangelogTable(agg.sparkSession, table, keys)
+    sink.declare(agg.schema)
     writer = (
         agg.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: sink.write_batch(batch, batch_id))

@@ -3,7 +3,7 @@
 u1 has one qualifying row in every sent-engagement, honor, report and
 verification source and two bad labels; u2 has NULL followers, an old post and
 a huge like count; u3's only post has a NULL like counter; u4's only post is
-removed and u5 has no level row.
+removed and u5 has no level row.  All users, posts and ids are made up for the test.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 Coach c1 is online and full-time; c2 is offline and part-time.  s2 is late on
 the period's last second, s3 is absent and assigned to c1 twice, s4 is a late
 cancelled class of an unlisted course and s5 starts just after the period.
+Coaches, names and employee ids are made up for the test.
 """
 
 from __future__ import annotations

@@ -99,3 +99,14 @@ def test_reaction_sessions_stream_matches_brute_force(spark, data_root):
     raw = Warehouse(spark, source).table("reactions").where("snapshot_date = date'2019-08-28' and created_ts is not null")
     expected = _sessions_brute_force([(r.user_id, r.created_ts, r.kind) for r in raw.collect()])
     assert got == expected
+
+
+def test_stream_with_no_retained_rows_reads_empty(spark, scratch):
+    # reactions made up for the test; none is a like of a post inside the scoring year
+    rows = [{"user_id": "u", "kind": "bookmark", "target_type": "entry", "target_id": "p",
+             "created_ts": dt.datetime(2019, 1, 1), "snapshot_date": day("2019-08-28")}]
+    table(spark, "reactions", rows).write.parquet(f"{scratch}/data/reactions")
+    source = jobs.stream_table(spark, f"{scratch}/data", "reactions")
+    jobs.start_likes_sent(source, f"{scratch}/t", f"{scratch}/c").awaitTermination()
+    got = jobs.current_likes_sent(spark, f"{scratch}/t")
+    assert got.columns == ["user_id", "likes_sent"] and got.count() == 0

@@ -307,5 +307,10 @@ def run_settlement_by_pay_period(spark: SparkSession, data_dir: str, rules: Sett
     return settlement_by_pay_period(wh.table("assignments"), wh.table("sessions"), wh.table("coaches"), rules)
 
 
+def run_settlement_by_pay_period_corrected(spark: SparkSession, data_dir: str):
+    """Coach totals per pay period with abnormal sessions counted once."""
+    return run_settlement_by_pay_period(spark, data_dir, SETTLEMENT_CORRECTED)
+
+
 def run_regional_bonus_totals(spark: SparkSession, data_dir: str, rules: SettlementRules = SETTLEMENT_CORRECTED):
     return regional_bonus_totals(run_session_settlement(spark, data_dir, rules), rules)

@@ -13,8 +13,9 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Mark ``dim`` for broadcast only after checking it is small; otherwise leave the
     choice to the planner (a shuffle join, or adaptive execution's own broadcast).
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for a small
-    dimension and bounded for a large one."""
-    if len(dim.limit(max_rows + 1).collect()) <= max_rows:
+    The check counts at most ``max_rows + 1`` rows on the executors (only the
+    count reaches the driver), so it is cheap for a small dimension and bounded
+    for a large one."""
+    if dim.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(dim)
     return dim

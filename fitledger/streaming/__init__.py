@@ -1,0 +1 @@
+"""Incremental, restartable versions of the per-user and per-day counters."""

@@ -12,44 +12,30 @@ from fitledger.streaming import jobs
 from .helpers import day, normalise, table
 
 
-def _split_into_files(spark, df, folder, name, parts):
-    """Write ``df`` as ``parts`` files of a table folder, returning their paths in order."""
-    paths = []
-    for i, chunk in enumerate(df.randomSplit([1.0] * parts, seed=3)):
-        path = f"{folder}/staging/{name}_{i}"
-        chunk.coalesce(1).write.parquet(path)
-        paths.append(path)
-    return paths
+def _split(df, parts):
+    """``df`` cut into ``parts`` random pieces."""
+    return df.randomSplit([1.0] * parts, seed=3)
 
 
-def _publish(spark, staged, folder, name, upto):
-    """Expose the first ``upto`` staged files as the streamed table folder."""
-    for path in staged[:upto]:
-        df = spark.read.parquet(path)
-        df.coalesce(1).write.mode("append").parquet(f"{folder}/data/{name}")
+def _arrive(pieces, folder):
+    """Append pieces to the streamed table folder, one new file each."""
+    for piece in pieces:
+        piece.coalesce(1).write.mode("append").parquet(folder)
 
 
 def test_likes_sent_stream_restarts_exactly_once(spark, data_root, scratch):
     source = str(data_root / "sf0.001")
-    reactions = Warehouse(spark, source).table("reactions")
-    staged = _split_into_files(spark, reactions, scratch, "reactions", 4)
-    table, checkpoint = f"{scratch}/table", f"{scratch}/checkpoint"
-    root = f"{scratch}/data"
-    runs = [lambda: _publish(spark, staged, scratch, "reactions", 2), lambda: _publish_rest(spark, staged, scratch), None]
-    for publish in runs:  # two files, then the rest, then a rerun with nothing new
-        if publish:
-            publish()
-        q = jobs.start_likes_sent(jobs.stream_table(spark, root, "reactions", max_files_per_trigger=1), table, checkpoint)
-        q.awaitTermination()
+    pieces = _split(Warehouse(spark, source).table("reactions"), 4)
+    table, checkpoint, root = f"{scratch}/table", f"{scratch}/checkpoint", f"{scratch}/data"
+    # two files arrive, the query stops; the rest arrive, it restarts; then a restart with nothing new
+    for arriving in (pieces[:2], pieces[2:], []):
+        _arrive(arriving, f"{root}/reactions")
+        stream = jobs.stream_table(spark, root, "reactions", max_files_per_trigger=1)
+        jobs.start_likes_sent(stream, table, checkpoint).awaitTermination()
     expected = community.run_likes_sent(spark, source)
     assert normalise(jobs.current_likes_sent(spark, table).collect()) == normalise(expected.collect())
 
 
-def _publish_rest(spark, staged, scratch):
-    for path in staged[2:]:
-        spark.read.parquet(path).coalesce(1).write.mode("append").parquet(f"{scratch}/data/reactions")
-
-
 def test_attendance_stream_equals_coach_totals(spark, data_root):
     source = str(data_root / "sf0.001")
     streamed = jobs.run_attendance_stream(spark, source)

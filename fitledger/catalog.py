@@ -25,6 +25,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "course_bonus_counts_corrected": settlement.run_course_bonus_counts_corrected,
     "settlement_by_pay_period": settlement.run_settlement_by_pay_period,
     "settlement_by_pay_period_corrected": settlement.run_settlement_by_pay_period_corrected,
+    "coach_bonus_history": settlement.run_coach_bonus_history,
     "regional_bonus_totals": settlement.run_regional_bonus_totals,
     "coach_abnormality_rates": coaching.run_coach_abnormality_rates,
     "co_taught_sessions": coaching.run_co_taught_sessions,
@@ -76,6 +77,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_active_reactors": community_reports.run_daily_active_reactors,
     "unknown_authors": community_reports.run_unknown_authors,
     "member_level_current": community_reports.run_member_level_current,
+    "label_precision": community_reports.run_label_precision,
     "level_band_changes": community_reports.run_level_band_changes,
     "duplicate_level_rows": community_reports.run_duplicate_level_rows,
     "approx_distinct_likers": sketches.run_approx_distinct_likers,

@@ -240,6 +240,27 @@ def unknown_authors(
     return per_author.join(known, "author_id", "left_anti")
 
 
+def label_precision(posts: DataFrame, post_tags: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Per label on posts: distinct tagged posts, how many of them were removed
+    (a row with the removed state) and that share, to judge which labels signal
+    misconduct.  Posts are reduced to one flag per id before the join."""
+    removed = posts.groupBy("post_id").agg(F.max(F.col("state") == rules.removed_state).alias("_removed"))
+    tagged = post_tags.where(F.col("entity_type") == "entry").select(
+        "label_id", F.col("entity_id").alias("post_id")
+    ).distinct()
+    rows = tagged.join(removed, "post_id")
+    counts = rows.groupBy("label_id").agg(
+        F.count(F.lit(1)).alias("tagged_posts"), F.count_if(F.col("_removed")).alias("removed_posts")
+    )
+    return counts.select(
+        "label_id",
+        "tagged_posts",
+        "removed_posts",
+        (F.col("removed_posts") / F.col("tagged_posts")).alias("removed_share"),
+        F.coalesce(F.col("label_id").isin(*rules.bad_labels), F.lit(False)).alias("counted_as_misconduct"),
+    )
+
+
 # ------------------------------------------------------------------ level history
 
 
@@ -375,6 +396,11 @@ def run_unknown_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_authors(wh.table("posts"), wh.table("user_levels"))
 
 
+def run_label_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return label_precision(wh.table("posts"), wh.table("post_tags"))
+
+
 def run_member_level_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_level_current(Warehouse(spark, data_dir).table("user_levels"))
 

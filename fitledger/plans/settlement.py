@@ -15,7 +15,7 @@ only per-session partial counts cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import pay_period_end, tier_bonus, time_in
@@ -255,6 +255,23 @@ def regional_bonus_totals(settlement: DataFrame, rules: SettlementRules = SETTLE
     )
 
 
+def coach_bonus_history(per_period: DataFrame) -> DataFrame:
+    """Per coach roster row and pay period: net sessions, bonus, the previous
+    period's bonus and the change.  Each window holds one coach's periods, so its
+    size is bounded by the number of periods, not by the data volume."""
+    order = Window.partitionBy("coach_id", "employee_id").orderBy("period_end")
+    previous = F.lag("bonus").over(order)
+    return per_period.select(
+        "coach_id",
+        "employee_id",
+        "period_end",
+        "net_sessions",
+        "bonus",
+        previous.alias("previous_bonus"),
+        (F.col("bonus") - previous).alias("bonus_change"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a warehouse folder
 
 
@@ -312,5 +329,9 @@ def run_settlement_by_pay_period_corrected(spark: SparkSession, data_dir: str):
     return run_settlement_by_pay_period(spark, data_dir, SETTLEMENT_CORRECTED)
 
 
+def run_coach_bonus_history(spark: SparkSession, data_dir: str, rules: SettlementRules = SETTLEMENT_AS_WRITTEN):
+    return coach_bonus_history(run_settlement_by_pay_period(spark, data_dir, rules))
+
+
 def run_regional_bonus_totals(spark: SparkSession, data_dir: str, rules: SettlementRules = SETTLEMENT_CORRECTED):
     return regional_bonus_totals(run_session_settlement(spark, data_dir, rules), rules)

@@ -3,6 +3,8 @@ evaluation or Cartesian product appears, and the feature table aggregates once."
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from fitledger.catalog import REPORTS
@@ -49,3 +51,18 @@ def test_feature_table_aggregates_all_measures_once(spark, data_root):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     # one aggregate for the nine measure sources, plus the pre-aggregations of tags and post copies
     assert text.count("Aggregate [") == 3
+
+
+def test_snapshot_partitions_are_pruned(spark, data_root, scratch):
+    source = str(data_root / "sf0.001")
+    partitioned = scratch / "warehouse"
+    spark.read.parquet(f"{source}/assignments.parquet").write.partitionBy("snapshot_date").parquet(
+        str(partitioned / "assignments"))
+    for name in ("sessions", "coaches"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(str(partitioned / name))
+    for attempt in range(2):  # first read checks the schema, the second uses the declared one
+        df = settlement.run_session_settlement(spark, str(partitioned))
+        text = plan_text(df)
+        assert re.search(r"PartitionFilters: \[isnotnull\(snapshot_date#\d+\), \(snapshot_date#\d+ = 2019-07-24\)\]", text)
+        expected = settlement.run_session_settlement(spark, source)
+        assert sorted(map(repr, df.collect())) == sorted(map(repr, expected.collect()))

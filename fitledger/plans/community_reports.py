@@ -46,10 +46,13 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
 
 
 def score_by_level(scores: DataFrame) -> DataFrame:
+    """Score distribution per level.  The mean sums scores exactly as decimals and
+    divides once, so it does not depend on how rows are partitioned."""
+    exact_sum = F.sum(F.col("score").cast("decimal(38,18)")).cast("double")
     return scores.groupBy("level").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("score").alias("scored"),
-        F.avg("score").alias("mean_score"),
+        (exact_sum / F.count("score")).alias("mean_score"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
     )

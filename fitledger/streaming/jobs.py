@@ -15,16 +15,18 @@ warehouse folder in a fresh run folder and return the final view.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions import hex_prefix_seconds, id_time, time_in
+from ..functions import hex_prefix_seconds, id_time, ntz, time_in
 from ..operators.sessions import stitch_buckets
 from ..rules import COMMUNITY_AS_WRITTEN, SETTLEMENT_AS_WRITTEN, CommunityRules, SettlementRules
-from ..sources import ChangelogTable, SCHEMAS, Warehouse, new_run_folder, snapshot, table_path
+from ..sources import ChangelogTable, SCHEMAS, Warehouse, cut_lineage, new_run_folder, snapshot, table_path
 from ..plans.settlement import finished_sessions
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -119,6 +121,27 @@ def current_reaction_hourly(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def publish_closed_windows(spark: SparkSession, table: str, out: str, closed_before: dt.datetime) -> DataFrame:
+    """Append to the folder ``out`` every hourly window ending at or before
+    ``closed_before`` that is not there yet, and return the appended rows.
+
+    ``closed_before`` is the caller's promise that no more rows will arrive for
+    earlier windows (e.g. the end of the snapshot day being streamed).  Windows
+    already in ``out`` are never written again, so reruns and restarts append
+    each window once."""
+    closed = current_reaction_hourly(spark, table).where(F.col("window_end") <= ntz(closed_before))
+    try:
+        published = spark.read.parquet(out).select("window_start", "kind")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        published = None
+    fresh = closed if published is None else closed.join(published, ["window_start", "kind"], "left_anti")
+    fresh = cut_lineage(fresh)
+    fresh.write.mode("append").parquet(out)
+    return fresh
+
+
 # ------------------------------------------------------------------ attendance
 
 
@@ -226,10 +249,16 @@ def run_comments_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_comments_daily(spark, table)
 
 
-def run_reaction_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_reaction_hourly_stream(
+    spark: SparkSession, data_dir: str, rules: CommunityRules = COMMUNITY_AS_WRITTEN
+) -> DataFrame:
+    """Hourly counts after the whole snapshot has streamed in.  Windows closed by the
+    end of the snapshot day are also appended to the run's window folder."""
     table = _run(
         spark, "reaction_hourly", lambda t, c: start_reaction_hourly(stream_table(spark, data_dir, "reactions"), t, c)
     )
+    horizon = dt.datetime.combine(rules.activity_snapshot + dt.timedelta(days=1), dt.time())
+    publish_closed_windows(spark, table, os.path.join(os.path.dirname(table), "windows"), horizon)
     return current_reaction_hourly(spark, table)
 
 

@@ -96,3 +96,22 @@ def test_stream_with_no_retained_rows_reads_empty(spark, scratch):
     jobs.start_likes_sent(source, f"{scratch}/t", f"{scratch}/c").awaitTermination()
     got = jobs.current_likes_sent(spark, f"{scratch}/t")
     assert got.columns == ["user_id", "likes_sent"] and got.count() == 0
+
+
+def test_closed_windows_are_appended_once(spark, scratch):
+    # reactions made up for the test: three hours of likes, the middle hour completed late
+    def rows(items):
+        return [{"user_id": u, "kind": "like", "target_type": "Entry", "target_id": "p", "like_count": n,
+                 "created_ts": t, "snapshot_date": day("2019-08-28")} for u, t, n in items]
+
+    h = dt.datetime(2019, 8, 28, 10)
+    first = [("a", h, 1), ("b", h + dt.timedelta(minutes=70), 2)]
+    second = [("c", h + dt.timedelta(minutes=80), 3), ("d", h + dt.timedelta(minutes=150), None)]
+    table_path, checkpoint, root, out = f"{scratch}/t", f"{scratch}/c", f"{scratch}/data", f"{scratch}/windows"
+    for batch, horizon in ((first, h + dt.timedelta(hours=1)), (second, h + dt.timedelta(hours=3)), ([], h + dt.timedelta(hours=3))):
+        if batch:
+            table(spark, "reactions", rows(batch)).write.mode("append").parquet(f"{root}/reactions")
+        jobs.start_reaction_hourly(jobs.stream_table(spark, root, "reactions"), table_path, checkpoint).awaitTermination()
+        jobs.publish_closed_windows(spark, table_path, out, horizon)
+    got = sorted((r.window_start.hour, r.rows, r.like_total) for r in spark.read.parquet(out).collect())
+    assert got == [(10, 1, 1), (11, 2, 5), (12, 1, None)]

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -100,10 +101,13 @@ class VersionedTable:
             raise
 
     def latest_version(self) -> int | None:
+        """Greatest version present, read from the partition folders of the file
+        listing (no scan of the data)."""
         df = self._all()
         if df is None:
             return None
-        return df.agg(F.max("version")).first()[0]
+        versions = [int(m.group(1)) for f in df.inputFiles() if (m := re.search(r"/version=(\d+)/", f))]
+        return max(versions) if versions else None
 
     def current(self) -> DataFrame | None:
         version = self.latest_version()

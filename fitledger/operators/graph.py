@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from ..sources import cut_lineage
 
 
-def connected_components(memberships: DataFrame, node: str, group: str, max_iterations: int = 200) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, group: str, max_iterations: int = 500) -> DataFrame:
     """Components of nodes linked through shared groups (e.g. coaches through sessions).
 
     ``memberships`` holds (node, group) rows.  Labels propagate over the
     bipartite node-group graph: each group takes the least label of its nodes,
-    each node the least label of its groups.  No node pairs are ever formed, so
-    a group with many nodes costs rows, not their square.  Returns (node,
+    each node the least label of its groups.  Each round then lets every node
+    take its label's own label (pointer jumping), so long chains shorten by
+    halves rather than one link per round.  No node pairs are ever formed, so a
+    group with many nodes costs rows, not their square.  Returns (node,
     component_id, component_size) with component_id the least node of the
     component."""
     links = cut_lineage(memberships.select(node, group).where(F.col(group).isNotNull()).distinct())
@@ -29,11 +31,16 @@ def connected_components(memberships: DataFrame, node: str, group: str, max_iter
     for _ in range(max_iterations):
         group_label = links.join(labels, node).groupBy(group).agg(F.min("label").alias("_g"))
         node_label = links.join(group_label, group).groupBy(node).agg(F.min("_g").alias("_n"))
-        updated = labels.join(node_label, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_n"), F.col("label"))).alias("label"),
-            (F.col("_n") < F.col("label")).alias("_changed"),
+        spread = labels.join(node_label, node, "left").select(
+            node,
+            F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("_n"), F.col("label"))).alias("label"),
         )
-        updated = cut_lineage(updated)
+        lookup = spread.select(F.col(node).alias("_via"), F.col("label").alias("_jump"))
+        jumped = spread.join(lookup, F.col("label") == F.col("_via"), "left").select(
+            node, "_old", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label")
+        )
+        updated = cut_lineage(jumped.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old"))
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -110,3 +110,12 @@ def test_heavy_reactors_threshold(spark, data_root):
     counts = {r.user_id: r["count"] for r in rows.groupBy("user_id").count().collect()}
     assert {u for u, c in counts.items() if c >= 0.01 * total} <= got.keys()
     assert all(counts[u] >= 0.009 * total and abs(got[u] - counts[u]) <= 0.001 * total for u in got)
+
+
+def test_components_of_a_long_chain_converge_quickly(spark):
+    # a path of 400 coaches made up for the test: coach k and k+1 share session k
+    links = [(f"c{k:04d}", f"s{k:04d}") for k in range(400)] + [(f"c{k + 1:04d}", f"s{k:04d}") for k in range(399)]
+    df = spark.createDataFrame(links, "coach_id string, session_id string")
+    rows = connected_components(df, "coach_id", "session_id", max_iterations=20).collect()
+    assert {(r.component_id, r.component_size) for r in rows} == {("c0000", 400)}
+    assert len(rows) == 400

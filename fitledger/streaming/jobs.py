@@ -28,16 +28,25 @@ from ..operators.sessions import stitch_buckets
 from ..rules import COMMUNITY_AS_WRITTEN, SETTLEMENT_AS_WRITTEN, CommunityRules, SettlementRules
 from ..sources import ChangelogTable, SCHEMAS, Warehouse, cut_lineage, new_run_folder, snapshot, table_path
 from ..plans.settlement import finished_sessions
+from ..sources.tables import read_checked
 
 SESSION_GAP_SECONDS = 30 * 60
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A warehouse table read as a stream of Parquet files with its declared schema."""
+    """A warehouse table read as a stream of Parquet files with its declared schema.
+
+    Files already present are checked against the declared schema first (an
+    empty folder is fine: the stream waits for files)."""
+    path = table_path(root, name)
+    try:
+        read_checked(spark, name, path)
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+            raise
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(root, name)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

@@ -115,3 +115,17 @@ def test_closed_windows_are_appended_once(spark, scratch):
         jobs.publish_closed_windows(spark, table_path, out, horizon)
     got = sorted((r.window_start.hour, r.rows, r.like_total) for r in spark.read.parquet(out).collect())
     assert got == [(10, 1, 1), (11, 2, 5), (12, 1, None)]
+
+
+def test_stream_rejects_mistyped_files(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from fitledger.sources import SchemaMismatch
+
+    rows = [{"user_id": "u", "kind": "like", "target_type": "Entry", "target_id": "p", "like_count": 1,
+             "created_ts": dt.datetime(2019, 1, 1), "snapshot_date": day("2019-08-28")}]  # made up for the test
+    bad = table(spark, "reactions", rows).withColumn("like_count", F.col("like_count").cast("string"))
+    bad.write.parquet(f"{scratch}/data/reactions")
+    with pytest.raises(SchemaMismatch):
+        jobs.stream_table(spark, f"{scratch}/data", "reactions")

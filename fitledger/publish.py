@@ -8,16 +8,19 @@ Every job takes its input folder, output location and rules as arguments.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import checks, coaching, community, community_reports, settlement
 from .rules import (
     COMMUNITY_AS_WRITTEN,
     SETTLEMENT_AS_WRITTEN,
+    SETTLEMENT_CORRECTED,
     CommunityRules,
     SettlementRules,
 )
-from .sources import VersionedTable, Warehouse, write_partition, write_partitions
+from .sources import VersionedTable, Warehouse, snapshot, write_partition, write_partitions
 from .sources.tables import table_path
 
 
@@ -30,6 +33,10 @@ def publish_session_settlement(
     return df
 
 
+def publish_session_settlement_corrected(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    return publish_session_settlement(spark, data_dir, out, SETTLEMENT_CORRECTED)
+
+
 def publish_course_bonus_counts(
     spark: SparkSession, data_dir: str, out: str, rules: SettlementRules = SETTLEMENT_AS_WRITTEN
 ) -> DataFrame:
@@ -87,10 +94,13 @@ def merge_roster_table(spark: SparkSession, data_dir: str, out: str) -> DataFram
     return coaching.upsert_roster(spark, out, Warehouse(spark, data_dir).table("coaches"))
 
 
-def merge_member_levels(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Fold level snapshots into the keyed member table; a newer snapshot of a user
-    replaces an older one and re-merging a snapshot changes nothing."""
+def merge_member_levels(spark: SparkSession, data_dir: str, out: str, day: dt.date | None = None) -> DataFrame:
+    """Fold level snapshots (all of them, or only ``day``) into the keyed member
+    table; a newer snapshot of a user replaces an older one and re-merging a
+    snapshot changes nothing."""
     levels = Warehouse(spark, data_dir).table("user_levels")
+    if day is not None:
+        levels = snapshot(levels, day)
     rows = levels.select("user_id", "user_name", "level", "followers", "snapshot_date")
     return VersionedTable(spark, out).merge(rows, community_reports.member_level_current)
 
@@ -103,6 +113,7 @@ def load_assignments(
 
 JOBS = {
     "session_settlement": publish_session_settlement,
+    "session_settlement_corrected": publish_session_settlement_corrected,
     "course_bonus_counts": publish_course_bonus_counts,
     "settlement_by_pay_period": publish_settlement_by_pay_period,
     "user_feature_table": publish_user_feature_table,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitledger import publish
-from fitledger.plans import checks, coaching
+from fitledger.plans import checks, coaching, community_reports
 from fitledger.sources import SchemaMismatch, VersionedTable, Warehouse, write_partition
 
 from .helpers import normalise, table
@@ -78,3 +78,14 @@ def test_missing_column_is_rejected(spark, scratch):
     spark.createDataFrame([("a",)], "coach_id string").write.parquet(str(scratch / "coaches.parquet"))
     with pytest.raises(SchemaMismatch, match="coaches.nickname: missing"):
         Warehouse(spark, str(scratch)).table("coaches")
+
+
+def test_member_levels_merge_one_snapshot_at_a_time(spark, data_root, scratch):
+    source, out = str(data_root / "sf0.001"), str(scratch / "members_incremental")
+    publish.merge_member_levels(spark, source, out, dt.date(2019, 8, 18))
+    merged = publish.merge_member_levels(spark, source, out, dt.date(2019, 8, 19))
+    again = publish.merge_member_levels(spark, source, out, dt.date(2019, 8, 19))
+    older = publish.merge_member_levels(spark, source, out, dt.date(2019, 8, 18))
+    everything = community_reports.run_member_level_current(spark, source)
+    assert normalise(merged.collect()) == normalise(everything.collect())
+    assert normalise(again.collect()) == normalise(merged.collect()) == normalise(older.collect())

@@ -33,6 +33,7 @@ def build_session(app: str = "fitledger") -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse ``argv`` and run the chosen command; returns the exit status."""
     parser = argparse.ArgumentParser(prog="fitledger")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

@@ -31,6 +31,7 @@ def tier_bonus(counted: Column, occupation: Column, tiers: Sequence[BonusTier])
 
 
 def zero_fill(col: Column) -> Column:
+    """NULL becomes 0."""
     return F.coalesce(col, F.lit(0))
 
 

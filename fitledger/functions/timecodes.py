@@ -72,6 +72,7 @@ def time_in(ts: Column, start: dt.date | dt.datetime, end_exclusive: dt.date | d
 
 
 def month_start(day: Column) -> Column:
+    """First day of ``day``'s calendar month."""
     return F.trunc(day, "month")
 
 

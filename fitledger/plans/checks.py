@@ -60,6 +60,7 @@ def malformed_comment_ids(comments: DataFrame) -> DataFrame:
 
 
 def reaction_type_spellings(reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Per kind and exact target type spelling: rows, users, and whether the score counts them."""
     rows = snapshot(reactions, rules.activity_snapshot)
     counted = ((F.col("kind") == "like") & (F.col("target_type") == rules.like_target)) | (
         (F.col("kind") == "bookmark") & (F.col("target_type") == rules.bookmark_target)
@@ -81,6 +82,7 @@ def late_reactions(reactions: DataFrame, pair: SnapshotPair = REACTION_SNAPSHOTS
 
 
 def duplicate_assignments(assignments: DataFrame) -> DataFrame:
+    """Groups of assignment rows equal in every column, with their number of copies."""
     keys = ["snapshot_date", "relation_id", "session_id", "coach_id", "start_ts"]
     counts = assignments.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     return counts.where(F.col("copies") >= 2)
@@ -127,6 +129,7 @@ def assignment_start_check(
 
 
 def assignment_snapshot_changes(assignments: DataFrame, pair: SnapshotPair = ASSIGNMENT_SNAPSHOTS) -> DataFrame:
+    """Distinct coach-session pairs added to or removed from the newer snapshot."""
     old = snapshot(assignments, pair.old).select("session_id", "coach_id").distinct()
     new = snapshot(assignments, pair.new).select("session_id", "coach_id").distinct()
     added = new.join(old, ["session_id", "coach_id"], "left_anti").withColumn("change", F.lit("added"))
@@ -135,6 +138,7 @@ def assignment_snapshot_changes(assignments: DataFrame, pair: SnapshotPair = ASS
 
 
 def session_version_conflicts(sessions: DataFrame) -> DataFrame:
+    """Sessions with two or more distinct rows and the abnormality values they hold."""
     versions = sessions.distinct().groupBy("session_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.sort_array(F.collect_set("abnormal_type")).alias("abnormal_types"),

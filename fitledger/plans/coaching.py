@@ -69,6 +69,7 @@ def venue_daily_load(sessions: DataFrame) -> DataFrame:
 def course_monthly_sessions(
     sessions: DataFrame, courses: DataFrame, rules: SettlementRules = SETTLEMENT_AS_WRITTEN
 ) -> DataFrame:
+    """Finished sessions and distinct venues per course name (every catalogue name) and month."""
     catalogue = bounded_broadcast(courses.select("course_id", "course_name"))
     rows = finished_sessions(sessions, rules).join(catalogue, "course_id", "left")
     return rows.groupBy("course_name", month_start(F.to_date("start_ts")).alias("month")).agg(
@@ -99,6 +100,7 @@ def upsert_sessions(spark: SparkSession, table_path: str, sessions: DataFrame) -
 
 
 def upsert_roster(spark: SparkSession, table_path: str, coaches: DataFrame) -> DataFrame:
+    """Merge roster rows into the keyed roster table; the later update wins."""
     return VersionedTable(spark, table_path).merge(coaches, coach_roster_current)
 
 

@@ -121,6 +121,7 @@ def _reactions(reactions: DataFrame, kind: str, target: str, rules: CommunityRul
 
 
 def bookmarks_made_source(reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> MeasureSource:
+    """Bookmarks of posts made in the year, per user."""
     rows = _reactions(reactions, "bookmark", rules.bookmark_target, rules)
     return MeasureSource(
         rows.select("user_id", F.lit(1).alias("_bookmark")), (F.count("_bookmark").alias("bookmarks_made"),)
@@ -137,6 +138,7 @@ def likes_sent_source(reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS
 
 
 def hot_post_source(post_honors: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> MeasureSource:
+    """Hot posts with a non-negative state dated in the year, per author."""
     rows = snapshot(post_honors, rules.activity_snapshot).where(
         (F.col("kind") == "hot")
         & (F.col("state") >= 0)
@@ -146,6 +148,7 @@ def hot_post_source(post_honors: DataFrame, rules: CommunityRules = COMMUNITY_AS
 
 
 def featured_post_source(post_honors: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> MeasureSource:
+    """Featured posts timed in the year (last day as the rules say), per author."""
     rows = snapshot(post_honors, rules.activity_snapshot).where(
         (F.col("kind") == "featured") & time_in(F.col("honor_ts"), rules.year.start, _sent_window_end(rules))
     )
@@ -179,6 +182,7 @@ def verification_in_year(rules: CommunityRules) -> Column:
 
 
 def verification_source(verifications: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> MeasureSource:
+    """Passed verifications in the year, except the excluded subtype, per user."""
     rows = snapshot(verifications, rules.activity_snapshot).where(
         (F.col("state") == rules.verified_state)
         & (F.col("subtype_id") != rules.excluded_verification_subtype)
@@ -380,6 +384,7 @@ COMMUNITY_TABLES = ("posts", "user_levels", "comments", "reactions", "post_honor
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The eight community tables of a warehouse folder, schema-checked."""
     wh = Warehouse(spark, data_dir)
     return {name: wh.table(name) for name in COMMUNITY_TABLES}
 

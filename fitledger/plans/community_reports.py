@@ -59,12 +59,14 @@ def score_by_level(scores: DataFrame) -> DataFrame:
 
 
 def top_scores_per_level(scores: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best non-NULL scores of each level, ranked by score, user and followers."""
     order = [F.desc("score"), F.asc("user_id"), F.desc_nulls_last("followers")]
     top = top_k_per_group(scores.where(F.col("score").isNotNull()), ["level"], order, k, F.col("user_id"))
     return top.select("level", "rank", "user_id", "score")
 
 
 def engagement_by_follower_band(features: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Users, engagement sent and received, and inactive users per follower band."""
     return features.groupBy("follower_points").agg(
         F.count(F.lit(1)).alias("users"),
         F.sum("likes_received").alias("likes_received"),
@@ -98,6 +100,7 @@ def score_delta(written: DataFrame, corrected: DataFrame) -> DataFrame:
 
 
 def capped_users(raw_features: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Feature rows where a cap binds, with the uncapped values."""
     likes = F.coalesce(F.col("likes_sent"), F.lit(0).cast("long"))
     caps = rules.caps
     return raw_features.where(
@@ -114,6 +117,7 @@ def capped_users(raw_features: DataFrame, rules: CommunityRules = COMMUNITY_AS_W
 
 
 def null_score_users(scores: DataFrame) -> DataFrame:
+    """Rows with a NULL score and the names of the NULL received sums behind it."""
     names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in RECEIVED])
     return scores.where(F.col("score").isNull()).select(
         "user_id", "followers", F.filter(names, lambda x: x.isNotNull()).alias("null_columns")
@@ -124,6 +128,7 @@ def null_score_users(scores: DataFrame) -> DataFrame:
 
 
 def daily_engagement_received(posts: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Per post day: distinct live posts and the counters of distinct live rows."""
     rows = distinct_posts(live_posts(posts, rules)).where(F.col("post_date").isNotNull())
     return rows.groupBy(F.col("post_date").alias("day")).agg(
         F.count_distinct("post_id").alias("posts"),
@@ -146,6 +151,7 @@ def weekly_active_authors(posts: DataFrame, rules: CommunityRules = COMMUNITY_AS
 
 
 def author_monthly_posts(posts: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Counted live posts and campaign posts per author and month, copies included."""
     rows = live_posts(posts, rules).where(
         (F.col("unmark") == rules.counted_unmark) & F.col("post_date").isNotNull()
     )
@@ -156,6 +162,7 @@ def author_monthly_posts(posts: DataFrame, rules: CommunityRules = COMMUNITY_AS_
 
 
 def top_posts_by_likes(posts: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN, k: int = 100) -> DataFrame:
+    """The ``k`` most liked distinct live posts dated in the year, with their rank."""
     rows = live_posts(posts, rules).where(
         day_in(F.col("post_date"), rules.year.start, rules.year.end) & F.col("likes").isNotNull()
     )
@@ -167,6 +174,7 @@ def top_posts_by_likes(posts: DataFrame, rules: CommunityRules = COMMUNITY_AS_WR
 def honor_rate_by_month(
     posts: DataFrame, post_honors: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN
 ) -> DataFrame:
+    """Per posting month: live posts and the shares that were hot or featured."""
     months = (
         live_posts(posts, rules)
         .where(F.col("post_date").isNotNull())
@@ -193,12 +201,14 @@ def honor_rate_by_month(
 
 
 def label_monthly_counts(post_tags: DataFrame) -> DataFrame:
+    """Tags and distinct tagged entities per label, entity type and month."""
     return post_tags.groupBy("label_id", "entity_type", month_start(F.to_date("tagged_ts")).alias("month")).agg(
         F.count(F.lit(1)).alias("tags"), F.count_distinct("entity_id").alias("entities")
     )
 
 
 def hashtag_type_activity(posts: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Per hashtag type: the year's distinct live posts, their authors and likes."""
     rows = distinct_posts(
         live_posts(posts, rules).where(day_in(F.col("post_date"), rules.year.start, rules.year.end))
     )
@@ -225,6 +235,7 @@ def reply_graph_edges(
 
 
 def daily_active_reactors(reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Distinct reacting users and reaction rows per creation day and kind."""
     rows = snapshot(reactions, rules.activity_snapshot).where(F.col("created_ts").isNotNull())
     return rows.groupBy(F.to_date("created_ts").alias("day"), "kind").agg(
         F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("rows")
@@ -279,6 +290,7 @@ def member_level_current(user_levels: DataFrame) -> DataFrame:
 def level_band_changes(
     user_levels: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN, pair: SnapshotPair = LEVEL_SNAPSHOTS
 ) -> DataFrame:
+    """Users whose greatest band points differ between two level snapshots, or who are in only one."""
     def points(day):
         return (
             snapshot(user_levels, day)
@@ -295,6 +307,7 @@ def level_band_changes(
 
 
 def duplicate_level_rows(user_levels: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Users with two or more rows in the level snapshot, and their distinct follower counts."""
     counts = snapshot(user_levels, rules.level_snapshot).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("followers").alias("distinct_followers")
     )

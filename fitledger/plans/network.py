@@ -34,6 +34,7 @@ def like_edges(reactions: DataFrame, posts: DataFrame, rules: CommunityRules = C
 
 
 def author_influence_rank(reactions: DataFrame, posts: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN):
+    """PageRank of every user of the like graph."""
     ranks = pagerank(like_edges(reactions, posts, rules))
     return ranks.select(F.col("node").alias("user_id"), "rank")
 

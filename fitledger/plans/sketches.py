@@ -25,6 +25,7 @@ def _estimate(col: str, lg_k: int):
 def approx_distinct_likers(
     reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN, accuracy: SketchAccuracy = SketchAccuracy()
 ) -> DataFrame:
+    """Estimated distinct likers per liked target, from an HLL sketch per target."""
     likes = snapshot(reactions, rules.activity_snapshot).where(F.col("kind") == "like")
     return likes.groupBy("target_id").agg(_estimate("user_id", accuracy.distinct_likers_lg_k).alias("likers_estimate"))
 
@@ -50,6 +51,7 @@ def approx_daily_active_users(
 
 
 def approx_score_quantiles(scores: DataFrame, accuracy: SketchAccuracy = SketchAccuracy()) -> DataFrame:
+    """Approximate quantiles of the non-NULL scores, one row per requested quantile."""
     qs = list(accuracy.quantiles)
     summary = scores.where(F.col("score").isNotNull()).agg(
         F.percentile_approx("score", qs, accuracy.quantile_accuracy).alias("_v")

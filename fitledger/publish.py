@@ -34,12 +34,14 @@ def publish_session_settlement(
 
 
 def publish_session_settlement_corrected(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write the corrected settlement as the ``period_end`` partition of ``out``."""
     return publish_session_settlement(spark, data_dir, out, SETTLEMENT_CORRECTED)
 
 
 def publish_course_bonus_counts(
     spark: SparkSession, data_dir: str, out: str, rules: SettlementRules = SETTLEMENT_AS_WRITTEN
 ) -> DataFrame:
+    """Write the course bonus counts as the ``period_end`` partition of ``out``."""
     df = settlement.run_course_bonus_counts(spark, data_dir, rules)
     write_partition(df, out, "period_end", rules.period.end)
     return df
@@ -57,6 +59,7 @@ def publish_settlement_by_pay_period(
 def publish_user_feature_table(
     spark: SparkSession, data_dir: str, out: str, rules: CommunityRules = COMMUNITY_AS_WRITTEN
 ) -> DataFrame:
+    """Write the feature table as the ``week_end`` partition of ``out``."""
     df = community.run_user_feature_table(spark, data_dir, rules)
     write_partition(df, out, "week_end", rules.week.end)
     return df
@@ -72,6 +75,7 @@ def publish_community_score(
 
 
 def quarantine_malformed_comment_ids(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Replace the quarantine table at ``out`` with the malformed comment ids."""
     df = checks.run_malformed_comment_ids(spark, data_dir)
     df.write.mode("overwrite").parquet(out)
     return df
@@ -80,6 +84,7 @@ def quarantine_malformed_comment_ids(spark: SparkSession, data_dir: str, out: st
 def quarantine_assignment_starts(
     spark: SparkSession, data_dir: str, out: str, rules: SettlementRules = SETTLEMENT_AS_WRITTEN
 ) -> DataFrame:
+    """Write failing assignment rows as the snapshot's partition of the quarantine at ``out``."""
     wh = Warehouse(spark, data_dir)
     df = checks.assignment_start_check(wh.table("assignments"), wh.table("sessions"), rules)
     write_partition(df, out, "snapshot_date", rules.snapshot)
@@ -87,10 +92,12 @@ def quarantine_assignment_starts(
 
 
 def merge_session_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Merge the sessions table into the keyed session table at ``out``."""
     return coaching.upsert_sessions(spark, out, Warehouse(spark, data_dir).table("sessions"))
 
 
 def merge_roster_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Merge the roster into the keyed roster table at ``out``."""
     return coaching.upsert_roster(spark, out, Warehouse(spark, data_dir).table("coaches"))
 
 
@@ -108,6 +115,7 @@ def merge_member_levels(spark: SparkSession, data_dir: str, out: str, day: dt.da
 def load_assignments(
     spark: SparkSession, data_dir: str, out: str, rules: SettlementRules = SETTLEMENT_AS_WRITTEN
 ) -> DataFrame:
+    """Check and load the rules' assignment snapshot into the table at ``out``."""
     return checks.load_assignment_snapshot(spark, table_path(data_dir, "assignments"), out, rules.snapshot)
 
 

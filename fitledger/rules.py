@@ -120,6 +120,8 @@ class FollowerBands:
 
 @dataclass(frozen=True)
 class FeatureCaps:
+    """Upper caps of the capped features."""
+
     year_posts: int = 3000
     campaign_posts: int = 400
     likes_sent: int = 253509
@@ -203,6 +205,8 @@ COMMUNITY_CORRECTED = replace(
 
 @dataclass(frozen=True)
 class SnapshotPair:
+    """An older and a newer snapshot date to compare."""
+
     old: dt.date
     new: dt.date
 

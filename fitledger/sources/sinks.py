@@ -156,6 +156,7 @@ class ChangelogTable:
 
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Equality of ``columns`` between two frames with NULL equal to NULL."""
     cond = None
     for c in columns:
         term = left[c].eqNullSafe(right[c])

@@ -30,6 +30,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def check_schema(name: str, df: DataFrame) -> DataFrame:
+    """``df`` restricted to the declared columns of ``name``; raises ``SchemaMismatch`` otherwise."""
     errors = schema_errors(name, df.schema)
     if errors:
         raise SchemaMismatch("; ".join(errors))
@@ -77,8 +78,10 @@ class Warehouse:
 
 
 def snapshot(df: DataFrame, day: dt.date) -> DataFrame:
+    """Rows of one ``snapshot_date``; a literal filter that prunes partitions."""
     return df.where(F.col("snapshot_date") == F.lit(day))
 
 
 def date_lit(day: dt.date) -> Column:
+    """A date literal."""
     return F.lit(day)

@@ -68,6 +68,7 @@ def _start(agg: DataFrame, keys: list[str], table: str, checkpoint: str, availab
 
 
 def likes_sent_updates(reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Running likes sent per user over the retained like rows."""
     end = rules.year.end_exclusive if rules.sent_window_end_inclusive else rules.year.end
     rows = snapshot(reactions, rules.activity_snapshot).where(
         (F.col("kind") == "like")
@@ -78,10 +79,12 @@ def likes_sent_updates(reactions: DataFrame, rules: CommunityRules = COMMUNITY_A
 
 
 def start_likes_sent(reactions_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Start the likes-sent stream into the changelog table ``table``."""
     return _start(likes_sent_updates(reactions_stream), ["user_id"], table, checkpoint, available_now)
 
 
 def current_likes_sent(spark: SparkSession, table: str) -> DataFrame:
+    """Latest likes sent per user."""
     return ChangelogTable(spark, table, ["user_id"]).current().select("user_id", "likes_sent")
 
 
@@ -89,6 +92,7 @@ def current_likes_sent(spark: SparkSession, table: str) -> DataFrame:
 
 
 def comments_daily_updates(comments: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Running comments per day (from the id time) and author."""
     rows = snapshot(comments, rules.activity_snapshot).where(
         (F.col("target_type") == rules.comment_target) & hex_prefix_seconds(F.col("comment_id")).isNotNull()
     )
@@ -98,10 +102,12 @@ def comments_daily_updates(comments: DataFrame, rules: CommunityRules = COMMUNIT
 
 
 def start_comments_daily(comments_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Start the daily-comments stream into ``table``."""
     return _start(comments_daily_updates(comments_stream), ["day", "author_id"], table, checkpoint, available_now)
 
 
 def current_comments_daily(spark: SparkSession, table: str) -> DataFrame:
+    """Latest comments per day and author."""
     return ChangelogTable(spark, table, ["day", "author_id"]).current().select("day", "author_id", "comments")
 
 
@@ -109,6 +115,7 @@ def current_comments_daily(spark: SparkSession, table: str) -> DataFrame:
 
 
 def reaction_hourly_updates(reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Running rows and like totals per clock hour of creation and kind."""
     rows = snapshot(reactions, rules.activity_snapshot).where(F.col("created_ts").isNotNull())
     counts = rows.groupBy(F.window("created_ts", "1 hour").alias("w"), "kind").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("like_count").alias("like_total")
@@ -119,10 +126,12 @@ def reaction_hourly_updates(reactions: DataFrame, rules: CommunityRules = COMMUN
 
 
 def start_reaction_hourly(reactions_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Start the hourly-reactions stream into ``table``."""
     return _start(reaction_hourly_updates(reactions_stream), ["window_start", "kind"], table, checkpoint, available_now)
 
 
 def current_reaction_hourly(spark: SparkSession, table: str) -> DataFrame:
+    """Latest counts per hourly window and kind."""
     return (
         ChangelogTable(spark, table, ["window_start", "kind"])
         .current()
@@ -174,11 +183,13 @@ def attendance_updates(
 def start_attendance(
     assignments_stream: DataFrame, sessions: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ):
+    """Start the attendance stream (assignments joined to the whole sessions table) into ``table``."""
     updates = attendance_updates(assignments_stream, sessions)
     return _start(updates, ["coach_id", "session_id"], table, checkpoint, available_now)
 
 
 def current_attendance(spark: SparkSession, table: str) -> DataFrame:
+    """Coach totals summed from the latest per-session counts."""
     per_session = ChangelogTable(spark, table, ["coach_id", "session_id"]).current()
     return per_session.groupBy("coach_id").agg(
         F.count(F.lit(1)).alias("session_count"),
@@ -191,6 +202,7 @@ def current_attendance(spark: SparkSession, table: str) -> DataFrame:
 
 
 def honor_updates(post_honors: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+    """Running copies and greatest kind, user and post per honor id."""
     rows = snapshot(post_honors, rules.activity_snapshot)
     return rows.groupBy("honor_id").agg(
         F.max("kind").alias("kind"),
@@ -201,10 +213,12 @@ def honor_updates(post_honors: DataFrame, rules: CommunityRules = COMMUNITY_AS_W
 
 
 def start_honor_dedup(honors_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Start the honor deduplication stream into ``table``."""
     return _start(honor_updates(honors_stream), ["honor_id"], table, checkpoint, available_now)
 
 
 def current_honors(spark: SparkSession, table: str) -> DataFrame:
+    """One row per honor id with its latest values."""
     return ChangelogTable(spark, table, ["honor_id"]).current().select("honor_id", "kind", "user_id", "post_id", "copies")
 
 
@@ -223,6 +237,7 @@ def reaction_bucket_updates(reactions: DataFrame, rules: CommunityRules = COMMUN
 
 
 def start_reaction_sessions(reactions_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Start the reaction-bucket stream that sessions are stitched from into ``table``."""
     return _start(reaction_bucket_updates(reactions_stream), ["user_id", "bucket"], table, checkpoint, available_now)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import checks, coaching, community, community_reports, models, network, settlement, sketches
+from .plans import checks, coaching, community, community_reports, history, models, network, settlement, sketches
 from .streaming import jobs as streams
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -60,6 +60,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "user_feature_table": community.run_user_feature_table,
     "community_score": community.run_community_score,
     "community_score_corrected": community.run_community_score_corrected,
+    "community_score_history": history.run_community_score_history,
     "score_by_level": community_reports.run_score_by_level,
     "top_scores_per_level": community_reports.run_top_scores_per_level,
     "engagement_by_follower_band": community_reports.run_engagement_by_follower_band,

@@ -14,6 +14,8 @@ followed by one join to the level rows; see ``fitledger.operators.measures``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,11 +254,14 @@ def raw_user_features(tables: dict[str, DataFrame], rules: CommunityRules = COMM
     return follower_band(tables["user_levels"], rules).join(measures, "user_id")
 
 
-def finish_features(raw: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+def finish_features(
+    raw: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN, keep: Sequence[str] = ()
+) -> DataFrame:
     """Cap activity, zero-fill sent engagement and honors, zero-fill then cap likes
-    sent, and add the inactivity penalty; received sums keep NULLs."""
+    sent, and add the inactivity penalty; received sums keep NULLs.  Columns in
+    ``keep`` are carried along unchanged."""
     caps = rules.caps
-    extra = [c for c in raw.columns if c == "variant"]
+    extra = list(keep)
     return raw.select(
         "user_id",
         "user_name",
@@ -314,7 +319,7 @@ def paired_scores(
         "follower_points",
         F.when(F.col("variant") == "written", F.col("_points_written")).otherwise(F.col("_points_corrected")),
     )
-    return score_components(finish_features(joined, written), written)
+    return score_components(finish_features(joined, written, keep=["variant"]), written)
 
 
 def score_components(features: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:

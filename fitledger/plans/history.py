@@ -6,11 +6,13 @@ week's end, the corrected score with the year ``E-364..E`` and the week
 level rows as the score.  Its last week equals ``community_score_corrected``.
 
 Every source is first reduced to one row per (user, day) in a single
-union-and-aggregate.  Each daily row is then copied to the week-ends whose
-year contains it (at most 53, so the copy factor is bounded by the calendar,
-not by the data) and summed per (user, week-end).  Users get one row per week
-from a generated sequence, so weeks without activity still carry the
-inactivity penalty; no cross join is used.
+union-and-aggregate, then to one row per (user, week bucket).  A 365-day year
+is 52 whole week buckets plus the week-end day of the bucket before them, so
+each week-end's year sums are a window over the user's buckets plus that one
+edge day.  A user holds at most one row per week of the covered span, so the
+per-user window is bounded by the calendar, not by the data volume.  Users get
+one row per week from a generated sequence, so weeks without activity still
+carry the inactivity penalty; no cross join is used.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import hex_prefix_seconds, seconds_to_time, zero_fill
@@ -124,50 +126,68 @@ def community_score_history(
     for each scored user and each of the ``weeks`` week-ends ending at the
     scoring week's end."""
     last = rules.week.end
+    weeks_per_year = YEAR_DAYS // 7  # 52 whole weeks; the 365th day is the edge day
     first_end = last - dt.timedelta(days=7 * (weeks - 1))
     earliest = first_end - dt.timedelta(days=YEAR_DAYS - 1)
     daily = aggregate_sources(["user_id", "day"], _daily_sources(tables, rules)).where(
         F.col("day").between(F.lit(earliest), F.lit(last))
     )
-    # week-end index k (0 = the scoring week) of every window holding the day
+    # Week bucket b holds the days 7b..7b+6 before the last week-end, i.e. the week
+    # ending E_b.  The year ending E_k is buckets k..k+51 plus one more day: the
+    # week-end day of bucket k+52.
     back = F.datediff(F.lit(last), F.col("day"))
-    k_low = F.greatest(F.lit(0), F.ceil((back - (YEAR_DAYS - 1)) / 7).cast("int"))
-    k_high = F.least(F.lit(weeks - 1), F.floor(back / 7).cast("int"))
-    expanded = daily.where(k_low <= k_high).select("*", F.explode(F.sequence(k_low, k_high)).alias("k"))
-    in_week = back - F.col("k") * 7 <= 6
-    weekly = expanded.groupBy("user_id", "k").agg(
-        F.sum(F.when(in_week, F.col("d_posts")).otherwise(0)).alias("week_posts"),
-        F.sum("d_posts").alias("year_posts"),
-        F.sum("d_campaign").alias("campaign_posts"),
-        F.sum("d_shares").alias("shares_received"),
-        F.sum("d_likes").alias("likes_received"),
-        F.sum("d_comments").alias("comments_received"),
-        F.sum("d_favorites").alias("bookmarks_received"),
-        F.sum("d_comments_sent").alias("comments_sent"),
-        F.sum("d_bookmarks_made").alias("bookmarks_made"),
-        F.sum("d_likes_sent").alias("likes_sent"),
-        F.sum("d_hot").alias("hot"),
-        F.sum("d_featured").alias("featured"),
-        F.sum("d_verifications").alias("verifications"),
-        F.sum("d_bad_labels").alias("bad_labels"),
-    )
-    population = live_posts(tables["posts"], rules).select(F.col("author_id").alias("user_id")).distinct()
+    bucket = F.floor(back / 7).cast("int")
+    measures = [c for c in daily.columns if c.startswith("d_")]
+    bucket_rows = daily.select(
+        "user_id",
+        bucket.alias("b"),
+        *[F.col(c).alias(f"t_{c}") for c in measures],
+        *[F.when(back == bucket * 7, F.col(c)).alias(f"e_{c}") for c in measures],
+    )
+    population = (
+        follower_band(tables["user_levels"], rules).select("user_id")
+        .join(live_posts(tables["posts"], rules).select(F.col("author_id").alias("user_id")), "user_id", "left_semi")
+        .distinct()
+    )
+    spine_rows = population.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("b"),
+                                   F.lit(1).alias("_spine"))
+    per_bucket = bucket_rows.unionByName(spine_rows, allowMissingColumns=True).groupBy("user_id", "b").agg(
+        *[F.sum(f"t_{c}").alias(f"t_{c}") for c in measures],
+        *[F.sum(f"e_{c}").alias(f"e_{c}") for c in measures],
+        F.max("_spine").alias("_spine"),
+    )
+    ordered = Window.partitionBy("user_id").orderBy("b")
+    year = ordered.rangeBetween(0, weeks_per_year - 1)
+    edge = ordered.rangeBetween(weeks_per_year, weeks_per_year)
+
+    def in_year(c: str):
+        return F.coalesce(F.sum(f"t_{c}").over(year), F.lit(0)) + F.coalesce(F.sum(f"e_{c}").over(edge), F.lit(0))
+
+    names = {"d_posts": "year_posts", "d_campaign": "campaign_posts", "d_shares": "shares_received",
+             "d_likes": "likes_received", "d_comments": "comments_received", "d_favorites": "bookmarks_received",
+             "d_comments_sent": "comments_sent", "d_bookmarks_made": "bookmarks_made", "d_likes_sent": "likes_sent",
+             "d_hot": "hot", "d_featured": "featured", "d_verifications": "verifications",
+             "d_bad_labels": "bad_labels"}
+    weekly = per_bucket.select(
+        "user_id",
+        F.col("b").alias("k"),
+        "_spine",
+        F.coalesce(F.col("t_d_posts"), F.lit(0)).alias("week_posts"),
+        *[in_year(c).cast("long").alias(out) for c, out in names.items()],
+    ).where(F.col("_spine") == 1)
     punishments = (
         snapshot(tables["reports"], rules.activity_snapshot)
         .where(F.col("decision") == rules.punish_decision)
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("punishments"))
     )
-    spine = (
-        follower_band(tables["user_levels"], rules)
-        .join(population, "user_id", "left_semi")
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("k"))
+    rows = follower_band(tables["user_levels"], rules).join(weekly.drop("_spine"), "user_id").join(
+        punishments, "user_id", "left"
     )
-    rows = spine.join(weekly, ["user_id", "k"], "left").join(punishments, "user_id", "left")
     filled = rows.select(
         "user_id", "user_name", "level", "followers", "follower_points", "k",
-        *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in DAILY if c != "likes_sent"],
-        F.col("likes_sent"),
+        F.col("week_posts").cast("long").alias("week_posts"),
+        *[F.col(c) for c in DAILY if c != "week_posts"],
         F.coalesce(F.col("punishments"), F.lit(0).cast("long")).alias("punishments"),
     )
     scored = score_components(finish_features(filled, rules, keep=["k"]), rules)

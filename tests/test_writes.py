@@ -89,3 +89,32 @@ def test_member_levels_merge_one_snapshot_at_a_time(spark, data_root, scratch):
     everything = community_reports.run_member_level_current(spark, source)
     assert normalise(merged.collect()) == normalise(everything.collect())
     assert normalise(again.collect()) == normalise(merged.collect()) == normalise(older.collect())
+
+
+def test_per_period_partitions_are_replaced(spark, data_root, scratch):
+    source, out = str(data_root / "sf0.001"), str(scratch / "periods")
+    computed = publish.publish_settlement_by_pay_period(spark, source, out)
+    publish.publish_settlement_by_pay_period(spark, source, out)
+    stored = spark.read.parquet(out)
+    per_period = sorted(tuple(r) for r in computed.groupBy("period_end").count().collect())
+    assert per_period and sorted(tuple(r) for r in stored.groupBy("period_end").count().collect()) == per_period
+
+
+def test_quarantines_replace_their_rows(spark, data_root, scratch):
+    source = str(data_root / "sf0.01")
+    ids = publish.quarantine_malformed_comment_ids(spark, source, str(scratch / "bad_ids")).count()
+    publish.quarantine_malformed_comment_ids(spark, source, str(scratch / "bad_ids"))
+    assert spark.read.parquet(str(scratch / "bad_ids")).count() == ids
+    starts = publish.quarantine_assignment_starts(spark, source, str(scratch / "bad_starts")).count()
+    publish.quarantine_assignment_starts(spark, source, str(scratch / "bad_starts"))
+    stored = spark.read.parquet(str(scratch / "bad_starts"))
+    assert stored.count() == starts
+    assert {r.snapshot_date for r in stored.select("snapshot_date").distinct().collect()} <= {dt.date(2019, 7, 24)}
+
+
+def test_roster_merge_is_idempotent(spark, data_root, scratch):
+    source, out = str(data_root / "odd"), str(scratch / "roster")
+    first = publish.merge_roster_table(spark, source, out)
+    second = publish.merge_roster_table(spark, source, out)
+    assert normalise(first.collect()) == normalise(second.collect())
+    assert first.count() == first.select("coach_id").distinct().count()

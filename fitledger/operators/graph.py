@@ -15,40 +15,60 @@ from pyspark.sql import functions as F
 from ..sources import cut_lineage
 
 
-def connected_components(memberships: DataFrame, node: str, group: str, max_iterations: int = 500) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Components of nodes linked through shared groups (e.g. coaches through sessions).
 
-    ``memberships`` holds (node, group) rows.  Labels propagate over the
-    bipartite node-group graph: each group takes the least label of its nodes,
-    each node the least label of its groups.  Each round then lets every node
-    take its label's own label (pointer jumping), so long chains shorten by
-    halves rather than one link per round.  No node pairs are ever formed, so a
-    group with many nodes costs rows, not their square.  Returns (node,
-    component_id, component_size) with component_id the least node of the
-    component."""
-    links = cut_lineage(memberships.select(node, group).where(F.col(group).isNotNull()).distinct())
-    labels = cut_lineage(memberships.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_iterations):
-        group_label = links.join(labels, node).groupBy(group).agg(F.min("label").alias("_g"))
-        node_label = links.join(group_label, group).groupBy(node).agg(F.min("_g").alias("_n"))
-        spread = labels.join(node_label, node, "left").select(
-            node,
-            F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("_n"), F.col("label"))).alias("label"),
-        )
-        lookup = spread.select(F.col(node).alias("_via"), F.col("label").alias("_jump"))
-        jumped = spread.join(lookup, F.col("label") == F.col("_via"), "left").select(
-            node, "_old", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label")
-        )
-        updated = cut_lineage(jumped.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old"))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} iterations")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component_id"), "component_size")
+    ``memberships`` holds (node, group) rows; rows without a group link nothing.
+    Each group links its nodes to its least node, so a group costs rows, not
+    their square.  Returns (node, component_id, component_size) with component_id
+    the least node of the component."""
+    rows = memberships.select(node, group)
+    least = rows.where(F.col(group).isNotNull()).groupBy(group).agg(F.min(node).alias("_least"))
+    links = rows.join(least, group).select(F.col(node).alias("src"), F.col("_least").alias("dst"))
+    nodes = rows.select(node).where(F.col(node).isNotNull()).distinct()
+    labels = edge_components(links).withColumnRenamed("node", node)
+    labelled = nodes.join(labels, node, "left").withColumn("component_id", F.coalesce("component_id", node))
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return split_join(labelled, sizes, "component_id").select(node, "component_id", "component_size")
+
+
+def split_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key`` where many rows of ``left`` may share one key and ``right`` has one row for each.
+
+    The key is wrapped, so that both sides are shuffled for this join even if one
+    is already partitioned by it; adaptive execution can then split a hot key's
+    partition among tasks, which it can't do with a side that isn't shuffled."""
+    a = left.withColumn("_key", F.struct(F.col(key)))
+    b = right.select(F.struct(F.col(key)).alias("_key"), *[c for c in right.columns if c != key])
+    return a.join(b, "_key", how).drop("_key")
+
+
+def edge_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Connected components of an undirected edge list: (node, component_id) for every node of an edge.
+
+    component_id is the least node of the component.  Rows with a null end are
+    ignored.  Each round lets every node follow the neighbour with the least
+    random priority (or stay) and contracts the edges accordingly, which removes
+    a constant share of the nodes however they are linked; then the rounds'
+    steps are followed backwards.  A hub's edges are reduced before the shuffle
+    and its partition can be split in the joins."""
+    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    pairs = cut_lineage(pairs.distinct())
+    steps: list[DataFrame] = []
+    while not steps or not pairs.isEmpty():
+        priority = F.struct(F.xxhash64(F.lit(len(steps)), "v"), "v")
+        both = pairs.union(pairs.select("v", "u")).union(pairs.select("u", "u")).union(pairs.select("v", "v")).toDF("u", "v")
+        step = cut_lineage(both.groupBy("u").agg(F.min(priority).alias("_first")).select("u", F.col("_first.v").alias("to")))
+        steps.append(step)
+        moved = split_join(pairs, step.withColumnRenamed("to", "a"), "u")
+        moved = split_join(moved, step.select(F.col("u").alias("v"), F.col("to").alias("b")), "v")
+        pairs = cut_lineage(moved.where("a != b").select(F.col("a").alias("u"), F.col("b").alias("v")).distinct())
+    labels = steps.pop()
+    for step in reversed(steps):
+        later = labels.withColumnRenamed("to", "root").withColumnRenamed("u", "to")
+        labels = split_join(step, later, "to", "left").select("u", F.coalesce("root", "to").alias("to"))
+    least = labels.groupBy("to").agg(F.min("u").alias("component_id"))
+    return split_join(labels, least, "to").select(F.col("u").alias("node"), "component_id")
 
 
 def pagerank(

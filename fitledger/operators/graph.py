@@ -47,17 +47,19 @@ def edge_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     """Connected components of an undirected edge list: (node, component_id) for every node of an edge.
 
     component_id is the least node of the component.  Rows with a null end are
-    ignored.  Each round lets every node follow the neighbour with the least
-    random priority (or stay) and contracts the edges accordingly, which removes
-    a constant share of the nodes however they are linked; then the rounds'
-    steps are followed backwards.  A hub's edges are reduced before the shuffle
-    and its partition can be split in the joins."""
+    ignored.  Each round lets every node follow its first neighbour (or stay) and
+    contracts the edges accordingly; then the rounds' steps are followed
+    backwards.  First means least in even rounds, which settles stars at once,
+    and least by a random priority in odd ones, which removes a constant share of
+    the nodes however they are linked.  A hub's edges are reduced before the
+    shuffle and its partition can be split in the joins."""
     pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
-    pairs = cut_lineage(pairs.distinct())
+    pairs = cut_lineage(pairs.where("u != v").distinct())
     steps: list[DataFrame] = []
     while not steps or not pairs.isEmpty():
-        priority = F.struct(F.xxhash64(F.lit(len(steps)), "v"), "v")
-        both = pairs.union(pairs.select("v", "u")).union(pairs.select("u", "u")).union(pairs.select("v", "v")).toDF("u", "v")
+        priority = F.struct(F.xxhash64(F.lit(len(steps)), "v") if len(steps) % 2 else F.lit(0), "v")
+        ends = F.explode(F.array(*[F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a in "uv" for b in "uv"]))
+        both = pairs.select(ends.alias("_end")).select("_end.u", "_end.v")
         step = cut_lineage(both.groupBy("u").agg(F.min(priority).alias("_first")).select("u", F.col("_first.v").alias("to")))
         steps.append(step)
         moved = split_join(pairs, step.withColumnRenamed("to", "a"), "u")

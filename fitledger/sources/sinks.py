@@ -49,10 +49,13 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, so later stages and
-    retries after a lost executor restart from there instead of from the sources."""
-    shared_scratch(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back, so later
+    stages and retries after a lost executor start from there instead of from the sources.
+
+    Unlike ``DataFrame.checkpoint`` this computes ``df`` once, not twice."""
+    path = new_run_folder(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_partition(df: DataFrame, path: str, column: str, value: dt.date | str | int) -> None:

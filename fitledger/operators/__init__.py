@@ -1,8 +1,7 @@
 """Reusable table operators (DataFrame in, DataFrame out)."""
 
-from .dims import bounded_broadcast
 from .latest import latest_row_per_key
 from .rollup import with_subtotal_label
 from .topk import global_top_k, top_k_per_group
 
-__all__ = ["bounded_broadcast", "latest_row_per_key", "with_subtotal_label", "global_top_k", "top_k_per_group"]
+__all__ = ["latest_row_per_key", "with_subtotal_label", "global_top_k", "top_k_per_group"]

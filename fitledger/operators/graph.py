@@ -120,4 +120,6 @@ def pagerank(
         ranks = updated.drop("_old")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_iterations} iterations")
     return ranks.select("node", "rank")

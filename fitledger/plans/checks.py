@@ -29,7 +29,7 @@ from ..sources import SNAPSHOT_TABLES, Warehouse, check_schema, snapshot, write_
 from ..sources.sinks import null_safe_join_condition
 from .settlement import period_assignments
 
-WELL_FORMED_ID = "^[0-9a-f]{24}$"
+WELL_FORMED_ID = r"\A[0-9a-f]{24}\z"
 
 
 def row_identity(df: DataFrame):
@@ -166,7 +166,7 @@ def load_assignment_snapshot(spark: SparkSession, source_path: str, table_path:
     source = check_schema("assignments", spark.read.parquet(source_path))
     rows = snapshot(source, day).drop("snapshot_date")
     write_partition(rows, table_path, "snapshot_date", day)
-    loaded = spark.read.parquet(table_path).where(F.col("snapshot_date") == F.lit(day))
+    loaded = spark.read.schema(source.schema).parquet(table_path).where(F.col("snapshot_date") == F.lit(day))
     return assignment_snapshot_stats(check_schema("assignments", loaded), day)
 
 

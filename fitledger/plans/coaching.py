@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import month_start
-from ..operators import bounded_broadcast, latest_row_per_key
+from ..operators import latest_row_per_key
 from ..rules import SETTLEMENT_AS_WRITTEN, SettlementRules
 from ..sources import VersionedTable, Warehouse
 from .settlement import finished_sessions, period_assignments
@@ -70,7 +70,7 @@ def course_monthly_sessions(
     sessions: DataFrame, courses: DataFrame, rules: SettlementRules = SETTLEMENT_AS_WRITTEN
 ) -> DataFrame:
     """Finished sessions and distinct venues per course name (every catalogue name) and month."""
-    catalogue = bounded_broadcast(courses.select("course_id", "course_name"))
+    catalogue = courses.select("course_id", "course_name")
     rows = finished_sessions(sessions, rules).join(catalogue, "course_id", "left")
     return rows.groupBy("course_name", month_start(F.to_date("start_ts")).alias("month")).agg(
         F.count_distinct("session_id").alias("sessions"), F.count_distinct("venue").alias("venues")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import pay_period_end, tier_bonus, time_in
-from ..operators import bounded_broadcast, with_subtotal_label
+from ..operators import with_subtotal_label
 from ..rules import SETTLEMENT_AS_WRITTEN, SETTLEMENT_CORRECTED, SettlementRules
 from ..sources import Warehouse, snapshot
 
@@ -162,7 +162,7 @@ def course_bonus_counts(
     labels = with_subtotal_label(
         eligible_sessions(sessions, rules).select("session_id", "course_id"), "course_id", rules.total_label, "label"
     ).select("session_id", "label")
-    catalogue = bounded_broadcast(courses.select(F.col("course_id").alias("label"), "course_name"))
+    catalogue = courses.select(F.col("course_id").alias("label"), "course_name")
     rows = assigned.join(labels, "session_id", "left").join(catalogue, "label", "left")
     keys = ["course_name", "nickname", "name", "region", "employee_id"]
     return rows.groupBy(*keys).agg(F.count_distinct("session_id").alias("session_count"))
@@ -182,7 +182,7 @@ def course_bonus_counts_corrected(
     coach_rows = active_coaches(coaches, rules, occupation=rules.fulltime).select(*coach_keys)
     assigned = coach_rows.join(period_assignments(assignments, rules).select("coach_id", "session_id"), "coach_id")
     eligible = eligible_sessions(sessions, rules, as_written=False).select("session_id", "course_id").distinct()
-    catalogue = bounded_broadcast(courses.select("course_id", "course_name"))
+    catalogue = courses.select("course_id", "course_name")
     named = eligible.join(catalogue, "course_id", "left").select(
         "session_id", "course_name", F.lit(True).alias("_eligible")
     )
@@ -258,9 +258,14 @@ def regional_bonus_totals(settlement: DataFrame, rules: SettlementRules = SETTLE
 def coach_bonus_history(per_period: DataFrame) -> DataFrame:
     """Per coach roster row and pay period: net sessions, bonus, the previous
     period's bonus and the change.  Each window holds one coach's periods, so its
-    size is bounded by the number of periods, not by the data volume."""
-    order = Window.partitionBy("coach_id", "employee_id").orderBy("period_end")
-    previous = F.lag("bonus").over(order)
+    size is bounded by the number of periods, not by the data volume.
+
+    Several roster rows of a coach under one employee id are each compared with
+    the greatest bonus of the latest earlier period, never with one another."""
+    earlier = Window.partitionBy("coach_id", "employee_id").orderBy(F.unix_date("period_end")).rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    previous = F.max(F.struct("period_end", "bonus")).over(earlier)["bonus"]
     return per_period.select(
         "coach_id",
         "employee_id",

@@ -37,22 +37,12 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 
-# Paths whose file schema was already checked, per Spark application.  Inferring
-# a Parquet schema runs a Spark job; once a path has passed the check, later
-# reads pass the declared schema and skip that job.
-_CHECKED_PATHS: set[tuple[str, str, str]] = set()
-
-
 def read_checked(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read table ``name`` at ``path``: its file schema is checked against the
-    declared one on the first read in this application; later reads use the
-    declared schema directly."""
-    key = (spark.sparkContext.applicationId, name, path)
-    if key in _CHECKED_PATHS:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    df = check_schema(name, spark.read.parquet(path))
-    _CHECKED_PATHS.add(key)
-    return df
+    """Read table ``name`` at ``path`` after checking its files' schema against the declared one.
+
+    The check is made on every read: a column that has vanished since an earlier
+    read must fail, not read as NULL."""
+    return check_schema(name, spark.read.parquet(path))
 
 
 class Warehouse:

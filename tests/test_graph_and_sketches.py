@@ -116,6 +116,12 @@ def test_components_of_a_long_chain_converge_quickly(spark):
     # a path of 400 coaches made up for the test: coach k and k+1 share session k
     links = [(f"c{k:04d}", f"s{k:04d}") for k in range(400)] + [(f"c{k + 1:04d}", f"s{k:04d}") for k in range(399)]
     df = spark.createDataFrame(links, "coach_id string, session_id string")
-    rows = connected_components(df, "coach_id", "session_id", max_iterations=20).collect()
+    rows = connected_components(df, "coach_id", "session_id").collect()
     assert {(r.component_id, r.component_size) for r in rows} == {("c0000", 400)}
     assert len(rows) == 400
+
+
+def test_ranks_that_do_not_converge_are_an_error(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 1), ("a", "c", 1)], "src string, dst string, weight long")
+    with pytest.raises(RuntimeError, match="converge"):
+        pagerank(edges, max_iterations=2)

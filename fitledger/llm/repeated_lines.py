@@ -25,27 +25,26 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     compared exactly.  A text with fewer lines than a window, an empty or a null
     one stays as it is.  Rows with the same id and text count as one document and
     are treated alike; of rows without an id, equal texts do."""
-    documents = documents.drop("removed_lines").withColumn("_row", F.xxhash64(id_col, text_col))
-    lines = documents.select(F.col(id_col).alias("_id"), "_row", F.split(text_col, "\n").alias("_lines"))
+    documents = documents.drop("removed_lines").withColumn("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    lines = documents.select("_row", F.split(text_col, "\n").alias("_lines"))
     lines = lines.where(F.size("_lines") >= window)
     # Two hashes of each line make a key of 128 bits.
     hashes = lines.select(
-        "_id", "_row", F.transform("_lines", lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"))).alias("_h")
+        "_row", F.transform("_lines", lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"))).alias("_h")
     )
     last = F.size("_h") - window
     run = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(*[
         F.xxhash64(*[F.get("_h", i + k)[part] for k in range(window)]).alias(part) for part in ("a", "b")
     ]))
-    windows = hashes.select("_id", "_row", F.posexplode(run).alias("_at", "_window"))
-    place = F.struct("_id", "_row", "_at")
+    windows = hashes.select("_row", F.posexplode(run).alias("_at", "_window"))
+    place = F.struct("_row", "_at")
     repeated = windows.groupBy("_window").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     later = split_join(windows, repeated.select("_window", "_first"), "_window").where(place != F.col("_first"))
     lost = F.transform(F.collect_set("_at"), lambda at: F.sequence(at, at + window - 1))
     removed = later.groupBy("_row").agg(F.array_distinct(F.flatten(lost)).alias("_removed"))
-    marked = split_join(documents, removed, "_row", "left")
-    all_lines = F.split(text_col, "\n")
-    numbered = F.transform(all_lines, lambda line, i: F.struct(line.alias("line"), F.array_contains("_removed", i).alias("lost")))
-    rest = F.array_join(F.transform(F.filter(numbered, lambda x: ~x["lost"]), lambda x: x["line"]), "\n")
+    marked = split_join(documents, removed, "_row", "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split(text_col, "\n")))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
+    rest = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
     text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(rest)
     columns = [text.alias(c) if c == text_col else F.col(c) for c in documents.columns if c != "_row"]
     return marked.select(*columns, F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"))

@@ -322,6 +322,17 @@ def paired_scores(
     return score_components(finish_features(joined, written, keep=["variant"]), written)
 
 
+def score_numerators() -> dict[str, Column]:
+    """The whole-number parts of the normalised components; the penalty's counts against the score."""
+    c = F.col
+    return {
+        "engagement": c("shares_received") * 2 + c("likes_received") + c("comments_received") * 2
+        + c("bookmarks_received") * 3 + c("comments_sent") + c("likes_sent") + c("bookmarks_made"),
+        "content": c("hot") * 50 + c("featured") * 300 + c("year_posts") + c("campaign_posts") * 5,
+        "penalty": c("bad_labels") * 10 + c("punishments") * 300,
+    }
+
+
 def score_components(features: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
     """The five weighted components and their sum with the inactivity penalty.
 
@@ -329,12 +340,8 @@ def score_components(features: DataFrame, rules: CommunityRules = COMMUNITY_AS_W
     feature makes its component and the score NULL; nothing is rounded."""
     m = rules.model
     c = F.col
-    engagement = (
-        c("shares_received") * 2 + c("likes_received") + c("comments_received") * 2 + c("bookmarks_received") * 3
-        + c("comments_sent") + c("likes_sent") + c("bookmarks_made")
-    )
-    content = c("hot") * 50 + c("featured") * 300 + c("year_posts") + c("campaign_posts") * 5
-    misconduct = -(c("bad_labels") * 10 + c("punishments") * 300)
+    numerators = score_numerators()
+    engagement, content, misconduct = numerators["engagement"], numerators["content"], -numerators["penalty"]
     scored = features.select(
         "*",
         (c("follower_points") * F.lit(m.follower_weight)).alias("follower_score"),

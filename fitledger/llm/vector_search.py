@@ -8,6 +8,9 @@ shards' answers are ranked together by exact inner products.
 
 A vector gets one more component that gives all vectors of a shard the same
 length.  The largest inner product is then the least distance.
+
+Equal vectors are one point of the graph, since pruning would cut all but one of
+them off.  A search that finds a point has found all its vectors.
 """
 
 from __future__ import annotations
@@ -36,8 +39,9 @@ class GraphRules:
 
 
 def build_index(vectors: DataFrame, rules: GraphRules = GraphRules(), id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """Every usable vector with its shard, its number there and the numbers of its neighbours: (shard, id, place, v, edges).
+    """Every usable vector with its shard, its point there and the points next to that: (shard, id, place, v, edges).
 
+    Equal vectors of a shard have the same point.
     Vectors that are null, zero or hold null or non-finite components are left out."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     rows = cut_lineage(rows.where(F.expr(usable("v")) & F.col("id").isNotNull()))
@@ -86,7 +90,7 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
     Each round every query follows the edges of its nearest point not yet followed.
     Returns point numbers and distances, nearest first; missing ones are infinitely far."""
     rows = np.arange(len(queries))
-    met = np.zeros((len(queries), len(points)), dtype=bool)
+    met = np.zeros((len(queries), len(points) + 1), dtype=bool)  # the last column is for missing edges
     best = np.full((len(queries), width), start)
     distance = np.full((len(queries), width), np.inf, dtype=np.float32)
     distance[:, 0] = _distances(points, best[:, :1], queries)[:, 0]
@@ -164,33 +168,52 @@ def _add_back_edges(points: np.ndarray, edges: np.ndarray, some: np.ndarray, rul
 def _builder(rules: GraphRules):
     def build(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        edges, start = build_graph(_level(_matrix(table, "v")), rules)
+        points, place = np.unique(_level(_matrix(table, "v")), axis=0, return_inverse=True)
+        edges, start = build_graph(points, rules)
         edges[start, -1] = start  # marks where searches start
+        edges = edges[place]
         lists = pa.ListArray.from_arrays(np.arange(0, edges.size + 1, edges.shape[1], dtype=np.int32), pa.array(edges.ravel().astype(np.int32)))
-        return pa.table({"shard": table["shard"], "id": table["id"], "place": np.arange(len(edges), dtype=np.int32), "v": table["v"], "edges": lists})
+        return pa.table({"shard": table["shard"], "id": table["id"], "place": place.astype(np.int32), "v": table["v"], "edges": lists})
 
     return build
 
 
+def _best_vectors(v: np.ndarray, ids: np.ndarray, ends: np.ndarray, near: np.ndarray, asked: np.ndarray, asked_ids: np.ndarray, k: int) -> pa.Table:
+    """The ``k`` best vectors of each query among all those of the points ``near`` it (-1: none).
+
+    ``ends`` has the border before and after each point's vectors in ``v``."""
+    query, column = np.nonzero(near >= 0)
+    point = near[query, column]
+    counts = ends[point + 1] - ends[point]
+    query = np.repeat(query, counts)
+    row = np.arange(len(query)) + np.repeat(ends[point] - np.cumsum(counts) + counts, counts)
+    other = ids[row] != asked_ids[query]
+    query, row = query[other], row[other]
+    score = np.empty(len(row))
+    for at in range(0, len(row), 1 << 16):
+        some = slice(at, at + (1 << 16))
+        score[some] = np.einsum("pd,pd->p", v[row[some]], asked[query[some]])
+    order = np.lexsort((ids[row], -score, query))
+    order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]  # ``query`` grows, so sorting leaves it as it is
+    return pa.table({"query_id": asked_ids[query[order]], "vec_id": ids[row[order]], "score": score[order]})
+
+
 def _searcher(k: int, rules: GraphRules):
     def search(graph: pa.Table, queries: pa.Table) -> pa.Table:
         found = [pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})]
         if graph.num_rows and queries.num_rows:
             graph = graph.sort_by("place")
-            v, edges, ids = _matrix(graph, "v"), _matrix(graph, "edges"), graph["id"].to_numpy()
-            points, start = _level(v), int(np.flatnonzero(edges[:, -1] == np.arange(len(edges)))[0])
+            v, ids = _matrix(graph, "v"), graph["id"].to_numpy()
+            ends = np.searchsorted(graph["place"].to_numpy(), np.arange(graph["place"][-1].as_py() + 2))
+            points, edges = _level(v)[ends[:-1]], _matrix(graph, "edges")[ends[:-1]]
+            start = int(np.flatnonzero(edges[:, -1] == np.arange(len(edges)))[0])
             asked, asked_ids = _matrix(queries, "v"), queries["id"].to_numpy()
             lengths = np.linalg.norm(points[0].astype(np.float64)) / np.linalg.norm(asked, axis=1)
             level = np.concatenate([asked * lengths[:, None], np.zeros((len(asked), 1))], axis=1).astype(np.float32)
             for at in range(0, len(asked), 512):
-                near, distance = beam_search(points, edges, start, level[at : at + 512], max(rules.search_beam, k + 1))
-                score = np.einsum("bkd,bd->bk", v[near], asked[at : at + 512])
-                own = asked_ids[at : at + 512, None]
-                score[~np.isfinite(distance) | (ids[near] == own)] = -np.inf
-                order = np.lexsort((ids[near], -score), axis=1)[:, :k]
-                score, near = np.take_along_axis(score, order, axis=1), np.take_along_axis(near, order, axis=1)
-                good = np.isfinite(score)
-                found.append(pa.table({"query_id": np.broadcast_to(own, good.shape)[good], "vec_id": ids[near][good], "score": score[good]}))
+                some = slice(at, at + 512)
+                near, distance = beam_search(points, edges, start, level[some], max(rules.search_beam, k + 1))
+                found.append(_best_vectors(v, ids, ends, np.where(np.isfinite(distance), near, -1), asked[some], asked_ids[some], k))
         return pa.concat_tables(found)
 
     return search

@@ -61,6 +61,18 @@ def test_search_finds_nine_in_ten_of_the_nearest(spark):
     assert len(got) == 200 and len(got & want) >= 180
 
 
+def test_search_finds_equal_vectors(spark):
+    base = np.random.default_rng(7).normal(size=(900, 16))
+    v = np.concatenate([base, np.repeat(base[:10], 30, axis=0), np.repeat(base[10:11], 500, axis=0)])
+    asked = [*range(100), *range(900, 1700, 10)]
+    index = build_index(spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>"))
+    got = search_index(index, index.where(index.id.isin(asked)).select("id", "v"), k=10).collect()
+    scores = np.round(v[asked] @ v.T, 9)
+    scores[np.arange(len(asked)), asked] = -np.inf
+    want = {(q, int(i)) for q, row in zip(asked, scores, strict=True) for i in np.argsort(-row, kind="stable")[:10]}
+    assert len(got) == len(want) and len({(r.query_id, r.vec_id) for r in got} & want) >= 0.97 * len(want)
+
+
 def test_packing_keeps_every_id_once(odd):
     from tokenizers import Tokenizer
 

@@ -3,9 +3,10 @@
 Texts are dealt to blocks.  A block sends its different words and word pairs, with
 their counts in training texts, to shards by hash.  A shard adds the counts of all
 blocks, builds an Elias-Fano trie of its pairs and answers every block with a
-count for each word and one byte for each pair, in the order they were sent.  The
-block then adds up its texts' probabilities.  So no task holds the whole model, it
-is never broadcast, and each pair crosses the network once for each block.
+count for each word and one byte for each pair, in the order they were sent, and
+the counts of the few pairs too frequent for a byte.  The block then adds up its
+texts' probabilities.  So no task holds the whole model, it is never broadcast, and
+each pair crosses the network once for each block.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ class ModelRules:
 _END = np.uint64(1)
 _SPREAD = np.uint64(8)  # a frequent context's successors lie in so many shards
 _REQUEST = "shard int, block int, words binary, word_counts binary, contexts binary, sizes binary, successors binary, pair_counts binary"
-_ANSWER = "block int, shard int, word_counts binary, pair_values binary, tokens long, vocabulary long"
+_ANSWER = "block int, shard int, word_counts binary, pair_values binary, frequent_counts binary, tokens long, vocabulary long"
 
 
 @dataclass
@@ -111,11 +112,13 @@ def _answer(table: pa.Table) -> pa.Table:
     trie = NgramTrie(context[first], successor[first], sums)
     word_ends = np.cumsum([len(w) for w in words])[:-1]
     blocks = table.num_rows
+    values, frequent_counts = zip(*(trie.lookup(c, s) for c, s in zip(contexts, successors, strict=True)), strict=True)
     return pa.table({
         "block": table["block"],
         "shard": table["shard"],
         "word_counts": pa.array([totals[p].tobytes() for p in np.split(place, word_ends)], pa.binary()),
-        "pair_values": pa.array([trie.lookup(c, s).tobytes() for c, s in zip(contexts, successors, strict=True)], pa.binary()),
+        "pair_values": pa.array([v.tobytes() for v in values], pa.binary()),
+        "frequent_counts": pa.array([c.tobytes() for c in frequent_counts], pa.binary()),
         "tokens": np.array([totals.sum()] + [0] * (blocks - 1), dtype=np.int64),
         "vocabulary": np.array([(totals > 0).sum()] + [0] * (blocks - 1), dtype=np.int64),
     })
@@ -127,14 +130,13 @@ _SCORES = "id long, n_tokens long, n_known long, base_score double, score double
 def _scorer(shards: int, tokens: int, vocabulary: int, rules: ModelRules):
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         block = _read_block(texts["text"])
-        counts, values = np.zeros(len(block.words), dtype=np.int64), np.zeros(block.pairs.shape[1], dtype=np.uint8)
+        counts, seen = np.zeros(len(block.words), dtype=np.int64), np.zeros(block.pairs.shape[1])
         words, pairs = block.shard_order(shards)
-        for shard, own_counts, own_values in zip(*(answers[c] for c in ("shard", "word_counts", "pair_values")), strict=True):
+        for shard, own_counts, values, frequent in zip(*(answers[c] for c in ("shard", "word_counts", "pair_values", "frequent_counts")), strict=True):
             counts[words[shard.as_py()]] = np.frombuffer(own_counts.as_py(), dtype=np.int64)
-            values[pairs[shard.as_py()]] = np.frombuffer(own_values.as_py(), dtype=np.uint8)
+            seen[pairs[shard.as_py()]] = discounted_count(np.frombuffer(values.as_py(), dtype=np.uint8), np.frombuffer(frequent.as_py()))
         single = (counts + 1) / (tokens + vocabulary + 1)
         before, word = block.pairs
-        seen = discounted_count(values)
         pair = (seen + rules.prior_tokens * single[word]) / (np.maximum(counts[before], seen) + rules.prior_tokens)
 
         def total(each: np.ndarray) -> np.ndarray:

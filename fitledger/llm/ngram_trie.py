@@ -4,7 +4,8 @@ Words are hashes.  The first level holds the contexts; the second holds every
 context's successors one after another, each as the context's rank followed by a
 part of the successor's hash, which makes the whole level one growing sequence.  A
 search for a successor is thus relative to its context.  Values are logarithms of
-discounted counts in one byte.
+discounted counts in one byte.  The few counts too great for that, above about four
+million, stand exactly in a list of their own.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import numpy as np
 
 _SUCCESSOR_BITS = 40
 _DISCOUNT = 0.5
+_FREQUENT = 255  # the value of pairs whose counts are listed
 
 
 class EliasFano:
@@ -83,7 +85,10 @@ class NgramTrie:
         self.contexts = EliasFano(contexts, self._store)
         keys = self._keys(rank, successor)
         self.successors = EliasFano(keys, self._store)
-        self.values = self._store(np.clip(np.rint(1 + 16 * np.log(counts / (1 - _DISCOUNT) - _DISCOUNT / (1 - _DISCOUNT))), 1, 255).astype(np.uint8))
+        values = np.clip(np.rint(1 + 16 * np.log(counts / (1 - _DISCOUNT) - _DISCOUNT / (1 - _DISCOUNT))), 1, _FREQUENT).astype(np.uint8)
+        self.values = self._store(values)
+        self.frequent = np.flatnonzero(values == _FREQUENT)
+        self.frequent_counts = counts[self.frequent] - _DISCOUNT
 
     def _store(self, array: np.ndarray) -> np.ndarray:
         if not array.size:
@@ -99,16 +104,19 @@ class NgramTrie:
     def _keys(rank: np.ndarray, successor: np.ndarray) -> np.ndarray:
         return (rank.astype(np.uint64) << np.uint64(_SUCCESSOR_BITS)) | (successor >> np.uint64(64 - _SUCCESSOR_BITS))
 
-    def lookup(self, context: np.ndarray, successor: np.ndarray) -> np.ndarray:
-        """The values of pairs; 0 for those that are not in the trie."""
+    def lookup(self, context: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of pairs, 0 for those that are not in the trie, and the listed counts of the frequent ones among them."""
         rank = self.contexts.find(context)
         known = np.flatnonzero(rank >= 0)
         place = self.successors.find(self._keys(rank[known], successor[known]))
         values = np.zeros(len(context), dtype=np.uint8)
-        values[known[place >= 0]] = self.values[place[place >= 0]]
-        return values
+        place, known = place[place >= 0], known[place >= 0]
+        values[known] = self.values[place]
+        return values, self.frequent_counts[np.searchsorted(self.frequent, place[values[known] == _FREQUENT])]
 
 
-def discounted_count(values: np.ndarray) -> np.ndarray:
-    """The discounted counts that ``values`` stand for, to about 3 percent."""
-    return np.where(values > 0, (1 - _DISCOUNT) * np.exp((values.astype(np.float64) - 1) / 16), 0.0)
+def discounted_count(values: np.ndarray, frequent_counts: np.ndarray) -> np.ndarray:
+    """The discounted counts that a lookup's answer stands for, to about 3 percent."""
+    counts = np.where(values > 0, (1 - _DISCOUNT) * np.exp((values.astype(np.float64) - 1) / 16), 0.0)
+    counts[values == _FREQUENT] = frequent_counts
+    return counts

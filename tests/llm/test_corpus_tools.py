@@ -126,3 +126,11 @@ def test_language_model_counts(spark, odd):
     got = {r.doc_id: r for r in score_texts(odd, F.col("doc_id") == 1).collect()}
     assert (got[2].n_tokens, got[2].n_known, got[8].n_tokens) == (61, 61, 1)
     assert got[2].base_score == pytest.approx(61 * np.log10(2 / 123)) and got[2].score > got[2].base_score
+
+
+def test_language_model_counts_very_frequent_pairs(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(2).select(F.col("id").alias("doc_id"), F.expr("repeat('a ', IF(id = 0, 8000000, 1000))").alias("text"))
+    got = {r.doc_id: r.score / r.n_tokens for r in score_texts(rows, F.col("doc_id") == 0).collect()}
+    assert got[0] == pytest.approx(0, abs=0.001)  # "a" follows "a" nearly always

@@ -11,18 +11,18 @@ from __future__ import annotations
 
 import itertools
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import located_words, text_slices, word_bytes
+from .word_codes import BYTE_NAMES, PLAIN, WordCodes, id_lists, special_tokens
+from .words import text_slices
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def training_sequences(pieces: DataFrame) -> DataFrame:
 
 def _packer(tokenizer_file: str, rules: PackingRules):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 40
         for doc_ids, texts in _groups(batches, rules):
             ids, offsets = encoder.encode(texts, rules.end_id)
@@ -96,77 +96,39 @@ def _groups(batches: Iterator[pa.RecordBatch], rules: PackingRules) -> Iterator[
         yield pa.concat_arrays(ids), pa.concat_arrays(texts)
 
 
-class WordEncoder:
-    """Encodes text columns by a tokenizer that splits at white space and ignores case.
+class TokenizerWords:
+    """The ids of words by a tokenizer that splits at white space and ignores case."""
 
-    A text's ids are then those of its words in order, so each different word is
-    encoded once and remembered by its hash, for at most ``remembered`` words."""
-
-    # A word of Latin letters and closing marks: two runs that the tokenizer also splits it into.
-    PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@[-`{-~]*)")
-    # The characters that a byte-level vocabulary writes for bytes without a printable one.
-    BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
-
-    def __init__(self, tokenizer_file: str, remembered: int = 600_000):
+    def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.remembered = remembered
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words = np.zeros(0, dtype=np.uint64)
-        self.starts, self.sizes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        self.pool = np.zeros(0, dtype=np.int32)
 
     def _run_ids(self, run: str) -> list[int]:
         if not run.isascii():
-            run = run.encode().decode("latin-1").translate(self.BYTE_NAMES)
+            run = run.encode().decode("latin-1").translate(BYTE_NAMES)
         return [t.id for t in self.model.tokenize(run)]
 
-    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        """Encode new words and add them to the remembered ones.
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word, and all ids joined.
 
         The vocabulary's merges are applied to plain words directly; any other
         word takes the tokenizer's whole way, which is slower by several times."""
-        texts = [w.decode() for w in words]
-        runs = [self.PLAIN.fullmatch(t) for t in texts]
+        runs = [PLAIN.fullmatch(w) for w in words]
         marks = {x: self._run_ids(x) if x else [] for x in {m[2] for m in runs if m}}
         ids = [(self._run_ids(m[1].lower()) if m[1] else []) + marks[m[2]] if m else None for m in runs]
         others = [i for i, m in enumerate(runs) if not m]
-        for i, e in zip(others, self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False), strict=True):
+        for i, e in zip(others, self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False), strict=True):
             ids[i] = e.ids
         sizes = np.array([len(x) for x in ids])
-        pool = np.fromiter(itertools.chain.from_iterable(ids), dtype=np.int32, count=int(sizes.sum()))
-        words_now = np.concatenate([self.words, hashes])
-        order = np.argsort(words_now)
-        self.words = words_now[order]
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])[order]
-        self.sizes = np.concatenate([self.sizes, sizes])[order]
-        self.pool = np.concatenate([self.pool, pool])
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and the texts' offsets in them."""
-        hashes, offsets, data, begins = located_words(texts)
-        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.words) > self.remembered:
-            self._forget()
-        at = np.searchsorted(self.words, distinct)
-        known = np.zeros(len(distinct), dtype=bool)
-        known[at < len(self.words)] = self.words[at[at < len(self.words)]] == distinct[at < len(self.words)]
-        if not known.all():
-            text_ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))])
-            self._learn(distinct[~known], word_bytes(data, text_ends, begins, first[~known]))
-            at = np.searchsorted(self.words, distinct)
-        starts, sizes = self.starts[at][inverse], self.sizes[at][inverse]
-        # Each text's end id stands as one more word, at the end of the pool.
-        pool = np.append(self.pool, np.int32(end_id))
-        starts, sizes = np.insert(starts, offsets[1:], len(self.pool)), np.insert(sizes, offsets[1:], 1)
-        after = np.cumsum(sizes)
-        ids = pool[np.arange(after[-1]) + np.repeat(starts - after + sizes, sizes)]
-        return ids, np.concatenate([[0], after[offsets[1:] + np.arange(len(texts))]])
+        return sizes, np.fromiter(itertools.chain.from_iterable(ids), dtype=np.int32, count=int(sizes.sum()))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordCodes:
+    """The encoder of a Python worker, which keeps its remembered words from task to task."""
+    return WordCodes(TokenizerWords(tokenizer_file), special_tokens(tokenizer_file))
 
 
 def _pack_group(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, first_sequence: int, capacity: int) -> tuple[pa.Table, int]:
@@ -176,11 +138,10 @@ def _pack_group(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, first_s
     start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
     length = np.minimum(tokens[doc] - start, capacity)
     sequence, offset, used = first_fit_decreasing(length, capacity)
-    bounds = 4 * np.append(offsets[doc] + start, offsets[-1]).astype(np.int32)
     table = pa.table({
         "doc_id": doc_ids.take(pa.array(doc)),
         "start": start,
-        "ids": pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))]),
+        "ids": id_lists(ids, np.append(offsets[doc] + start, offsets[-1])),
         "doc_tokens": tokens[doc],
         "sequence_id": sequence + first_sequence,
         "offset": offset,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import month_start
 from ..operators import latest_row_per_key
 from ..rules import SETTLEMENT_AS_WRITTEN, SettlementRules
-from ..sources import VersionedTable, Warehouse
+from ..sources import StoredTable, Warehouse
 from .settlement import finished_sessions, period_assignments
 
 
@@ -96,12 +96,12 @@ def coach_roster_current(coaches: DataFrame) -> DataFrame:
 def upsert_sessions(spark: SparkSession, table_path: str, sessions: DataFrame) -> DataFrame:
     """Merge session versions into the keyed session table; the later update wins,
     so merging the same input again leaves the table's rows unchanged."""
-    return VersionedTable(spark, table_path).merge(sessions, session_current)
+    return StoredTable(spark, table_path).merge(sessions, session_current)
 
 
 def upsert_roster(spark: SparkSession, table_path: str, coaches: DataFrame) -> DataFrame:
     """Merge roster rows into the keyed roster table; the later update wins."""
-    return VersionedTable(spark, table_path).merge(coaches, coach_roster_current)
+    return StoredTable(spark, table_path).merge(coaches, coach_roster_current)
 
 
 # ------------------------------------------------------------------ jobs over a warehouse folder

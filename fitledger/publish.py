@@ -20,7 +20,7 @@ from .rules import (
     CommunityRules,
     SettlementRules,
 )
-from .sources import VersionedTable, Warehouse, snapshot, write_partition, write_partitions
+from .sources import StoredTable, Warehouse, snapshot, write_partition, write_partitions
 from .sources.tables import table_path
 
 
@@ -109,7 +109,7 @@ def merge_member_levels(spark: SparkSession, data_dir: str, out: str, day: dt.da
     if day is not None:
         levels = snapshot(levels, day)
     rows = levels.select("user_id", "user_name", "level", "followers", "snapshot_date")
-    return VersionedTable(spark, out).merge(rows, community_reports.member_level_current)
+    return StoredTable(spark, out).merge(rows, community_reports.member_level_current)
 
 
 def load_assignments(

@@ -1,15 +1,8 @@
-"""Writers for report outputs and keyed tables.
+"""Writers for report outputs, and the shared folder for intermediate tables.
 
 * ``write_partition`` / ``write_partitions`` replace whole partitions of a
-  Parquet table (dynamic partition overwrite), so rerunning a report for the
-  same period replaces its rows and leaves other periods untouched.
-* ``VersionedTable`` keeps a keyed table as numbered versions; a merge reads the
-  current version, folds in new rows and writes the next version, so a failed
-  run never damages the current one and a rerun on the same input writes the
-  same rows again.
-* ``ChangelogTable`` records the absolute values of keys updated by each
-  streaming micro-batch under that batch's id; replaying a batch overwrites its
-  own partition, and the current value of a key is the one of its latest batch.
+  Parquet table, so rerunning a report for the same period replaces its rows,
+  also by none, and leaves other periods untouched.
 * ``shared_scratch`` returns the session's shared checkpoint folder, the only
   place the library writes intermediate data.
 """
@@ -17,15 +10,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
-import re
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def shared_scratch(spark: SparkSession) -> str:
@@ -58,104 +48,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_partition(df: DataFrame, path: str, column: str, value: dt.date | str | int) -> None:
-    """Write ``df`` as the partition ``column=value`` of the table at ``path``, replacing it."""
-    (
-        df.withColumn(column, F.lit(value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+def write_partition(df: DataFrame, path: str, column: str, value: dt.date | int) -> None:
+    """Write ``df`` as the partition ``column=value`` of the table at ``path``, replacing it also by no rows."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def write_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace every partition of ``column`` present in ``df``; other partitions stay.
-
-    Rows are not gathered per partition value first: a period holding most of
-    the rows is still written by many tasks in parallel."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-
-
-def _latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    values = [c for c in df.columns if c not in keys and c != order]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-class VersionedTable:
-    """A keyed table stored as ``version=N`` partitions; the greatest version is current."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception as exc:  # no version written yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
+    """Store ``df`` as the whole table at ``path``, partitioned by the date ``column``.
+
+    Partitions that ``df`` has no rows for are emptied.  Rows are not gathered per
+    partition value first: a period holding most of the rows is still written by
+    many tasks in parallel."""
+    df = cut_lineage(df)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    try:
+        stored = df.sparkSession.read.parquet(path).select(column)
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-
-    def latest_version(self) -> int | None:
-        """Greatest version present, read from the partition folders of the file
-        listing (no scan of the data)."""
-        df = self._all()
-        if df is None:
-            return None
-        versions = [int(m.group(1)) for f in df.inputFiles() if (m := re.search(r"/version=(\d+)/", f))]
-        return max(versions) if versions else None
-
-    def current(self) -> DataFrame | None:
-        version = self.latest_version()
-        if version is None:
-            return None
-        return self._all().where(F.col("version") == version).drop("version")
-
-    def merge(self, updates: DataFrame, merge) -> DataFrame:
-        """Fold ``updates`` into the current rows with ``merge(rows)`` and write the next version."""
-        version = self.latest_version()
-        rows = updates
-        if version is not None:
-            rows = self._all().where(F.col("version") == version).drop("version").unionByName(updates)
-        merged = merge(rows)
-        write_partition(merged, self.path, "version", 0 if version is None else version + 1)
-        return self.current()
-
-
-class ChangelogTable:
-    """Absolute per-key values written by streaming micro-batches, one partition per batch.
-
-    The row schema is stored beside the data (``_schema``, ignored by Parquet
-    discovery), so a table that has not received a batch yet reads as empty."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark = spark
-        self.path = path
-        self.keys = keys
-
-    def declare(self, schema: T.StructType) -> None:
-        text = self.spark.createDataFrame([(schema.json(),)], "schema string")
-        text.coalesce(1).write.mode("overwrite").text(os.path.join(self.path, "_schema"))
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_partition(batch, self.path, "batch_id", int(batch_id))
-
-    def current(self) -> DataFrame:
-        try:
-            rows = self.spark.read.parquet(self.path)
-        except AnalysisException as exc:
-            if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
-                raise
-            declared = self.spark.read.text(os.path.join(self.path, "_schema")).first()[0]
-            return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(declared)))
-        return _latest_per_key(rows, self.keys, "batch_id")
+        return  # neither new nor older partitions
+    for row in stored.distinct().join(df.select(column).distinct(), column, "left_anti").collect():
+        write_partition(df.limit(0), path, column, row[0])
 
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:

@@ -2,11 +2,11 @@
 
 Each job reads a warehouse table as a file stream (new Parquet files are new
 rows, in any order and batching), keeps its running aggregates in Spark's
-checkpointed state store, and writes each micro-batch's updated keys with their
-absolute values to a ``ChangelogTable`` under the batch id.  The state store
-makes every input row count exactly once across restarts; a replayed batch
-overwrites its own changelog partition, so the sink is idempotent as well.
-Nothing is dropped for arriving late: no watermark evicts state.
+checkpointed state store, and merges each micro-batch's updated keys with their
+absolute values into a ``KeyedTable``, which holds one row for each key after every
+batch.  The state store makes every input row count exactly once across restarts;
+a batch delivered again changes nothing in the table.  Nothing is dropped for
+arriving late: no watermark evicts state.
 
 ``start_*`` functions start a query; ``current_*`` functions read the latest
 value of every key; ``run_*`` functions process everything present in a
@@ -15,19 +15,18 @@ warehouse folder in a fresh run folder and return the final view.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions import hex_prefix_seconds, id_time, ntz, time_in
+from ..functions import hex_prefix_seconds, id_time, time_in
 from ..operators.sessions import stitch_buckets
 from ..rules import COMMUNITY_AS_WRITTEN, SETTLEMENT_AS_WRITTEN, CommunityRules, SettlementRules
-from ..sources import ChangelogTable, SCHEMAS, Warehouse, cut_lineage, new_run_folder, snapshot, table_path
+from ..sources import SCHEMAS, KeyedTable, Warehouse, new_run_folder, snapshot, table_path
 from ..plans.settlement import finished_sessions
+from ..sources.stored import read_if_present
 from ..sources.tables import read_checked
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -39,11 +38,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     Files already present are checked against the declared schema first (an
     empty folder is fine: the stream waits for files)."""
     path = table_path(root, name)
-    try:
-        read_checked(spark, name, path)
-    except AnalysisException as exc:
-        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
-            raise
+    read_if_present(lambda: read_checked(spark, name, path))
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -52,14 +47,20 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def _start(agg: DataFrame, keys: list[str], table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    sink = ChangelogTable(agg.sparkSession, table, keys)
+def _start(
+    agg: DataFrame, keys: list[str], table: str, checkpoint: str, available_now: bool, after_batch=None
+) -> StreamingQuery:
+    """Start merging ``agg`` into the keyed table; ``after_batch`` gets each batch and the table once it is merged."""
+    sink = KeyedTable(agg.sparkSession, table, keys)
     sink.declare(agg.schema)
-    writer = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: sink.write_batch(batch, batch_id))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        own = KeyedTable(batch.sparkSession, table, keys)
+        own.write_batch(batch, batch_id)
+        if after_batch:
+            after_batch(batch, own)
+
+    writer = agg.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -79,13 +80,13 @@ def likes_sent_updates(reactions: DataFrame, rules: CommunityRules = COMMUNITY_A
 
 
 def start_likes_sent(reactions_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Start the likes-sent stream into the changelog table ``table``."""
+    """Start the likes-sent stream into the keyed table ``table``."""
     return _start(likes_sent_updates(reactions_stream), ["user_id"], table, checkpoint, available_now)
 
 
 def current_likes_sent(spark: SparkSession, table: str) -> DataFrame:
     """Latest likes sent per user."""
-    return ChangelogTable(spark, table, ["user_id"]).current().select("user_id", "likes_sent")
+    return KeyedTable(spark, table, ["user_id"]).current().select("user_id", "likes_sent")
 
 
 # ------------------------------------------------------------------ comments per day
@@ -108,7 +109,7 @@ def start_comments_daily(comments_stream: DataFrame, table: str, checkpoint: str
 
 def current_comments_daily(spark: SparkSession, table: str) -> DataFrame:
     """Latest comments per day and author."""
-    return ChangelogTable(spark, table, ["day", "author_id"]).current().select("day", "author_id", "comments")
+    return KeyedTable(spark, table, ["day", "author_id"]).current().select("day", "author_id", "comments")
 
 
 # ------------------------------------------------------------------ hourly reactions
@@ -125,39 +126,36 @@ def reaction_hourly_updates(reactions: DataFrame, rules: CommunityRules = COMMUN
     )
 
 
-def start_reaction_hourly(reactions_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Start the hourly-reactions stream into ``table``."""
-    return _start(reaction_hourly_updates(reactions_stream), ["window_start", "kind"], table, checkpoint, available_now)
+def start_reaction_hourly(
+    reactions_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, windows: str | None = None
+):
+    """Start the hourly-reactions stream into ``table``.
+
+    With a folder ``windows``, each batch also publishes the windows that it changed:
+    the folder has one partition of files for each day, and the days concerned are
+    replaced, so readers find every window once, in its latest state."""
+
+    def publish(batch: DataFrame, current: KeyedTable) -> None:
+        day = F.to_date("window_start").alias("day")
+        rows = current.current().withColumn("day", day).join(batch.select(day).distinct(), "day", "left_semi")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(windows)
+
+    updates = reaction_hourly_updates(reactions_stream)
+    return _start(updates, ["window_start", "kind"], table, checkpoint, available_now, publish if windows else None)
+
+
+WINDOW_COLUMNS = ["window_start", "window_end", "kind", "rows", "like_total"]
 
 
 def current_reaction_hourly(spark: SparkSession, table: str) -> DataFrame:
     """Latest counts per hourly window and kind."""
-    return (
-        ChangelogTable(spark, table, ["window_start", "kind"])
-        .current()
-        .select("window_start", "window_end", "kind", "rows", "like_total")
-    )
+    return KeyedTable(spark, table, ["window_start", "kind"]).current().select(*WINDOW_COLUMNS)
 
 
-def publish_closed_windows(spark: SparkSession, table: str, out: str, closed_before: dt.datetime) -> DataFrame:
-    """Append to the folder ``out`` every hourly window ending at or before
-    ``closed_before`` that is not there yet, and return the appended rows.
-
-    ``closed_before`` is the caller's promise that no more rows will arrive for
-    earlier windows (e.g. the end of the snapshot day being streamed).  Windows
-    already in ``out`` are never written again, so reruns and restarts append
-    each window once."""
-    closed = current_reaction_hourly(spark, table).where(F.col("window_end") <= ntz(closed_before))
-    try:
-        published = spark.read.parquet(out).select("window_start", "kind")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        published = None
-    fresh = closed if published is None else closed.join(published, ["window_start", "kind"], "left_anti")
-    fresh = cut_lineage(fresh)
-    fresh.write.mode("append").parquet(out)
-    return fresh
+def published_windows(spark: SparkSession, table: str, windows: str) -> DataFrame:
+    """The windows published so far to the folder ``windows`` of the stream that keeps ``table``."""
+    published = read_if_present(lambda: spark.read.parquet(windows))
+    return current_reaction_hourly(spark, table).limit(0) if published is None else published.select(*WINDOW_COLUMNS)
 
 
 # ------------------------------------------------------------------ attendance
@@ -190,7 +188,7 @@ def start_attendance(
 
 def current_attendance(spark: SparkSession, table: str) -> DataFrame:
     """Coach totals summed from the latest per-session counts."""
-    per_session = ChangelogTable(spark, table, ["coach_id", "session_id"]).current()
+    per_session = KeyedTable(spark, table, ["coach_id", "session_id"]).current()
     return per_session.groupBy("coach_id").agg(
         F.count(F.lit(1)).alias("session_count"),
         F.sum("abnormal_rows").alias("abnormal_count"),
@@ -219,7 +217,7 @@ def start_honor_dedup(honors_stream: DataFrame, table: str, checkpoint: str, ava
 
 def current_honors(spark: SparkSession, table: str) -> DataFrame:
     """One row per honor id with its latest values."""
-    return ChangelogTable(spark, table, ["honor_id"]).current().select("honor_id", "kind", "user_id", "post_id", "copies")
+    return KeyedTable(spark, table, ["honor_id"]).current().select("honor_id", "kind", "user_id", "post_id", "copies")
 
 
 # ------------------------------------------------------------------ reaction sessions
@@ -244,7 +242,7 @@ def start_reaction_sessions(reactions_stream: DataFrame, table: str, checkpoint:
 def current_reaction_sessions(spark: SparkSession, table: str) -> DataFrame:
     """Sessions stitched from the latest bucket summaries; a late reaction that
     bridges two sessions merges them, and nothing is emitted twice."""
-    buckets = ChangelogTable(spark, table, ["user_id", "bucket"]).current()
+    buckets = KeyedTable(spark, table, ["user_id", "bucket"]).current()
     return stitch_buckets(buckets, "user_id", SESSION_GAP_SECONDS, ["likes"]).select(
         "user_id", "session_start", "session_end", "events", "likes"
     )
@@ -273,17 +271,15 @@ def run_comments_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_comments_daily(spark, table)
 
 
-def run_reaction_hourly_stream(
-    spark: SparkSession, data_dir: str, rules: CommunityRules = COMMUNITY_AS_WRITTEN
-) -> DataFrame:
-    """Hourly counts after the whole snapshot has streamed in.  Windows closed by the
-    end of the snapshot day are also appended to the run's window folder."""
+def run_reaction_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published hourly windows after the whole snapshot has streamed in."""
+    windows = os.path.join(new_run_folder(spark, "reaction_windows"), "windows")
     table = _run(
-        spark, "reaction_hourly", lambda t, c: start_reaction_hourly(stream_table(spark, data_dir, "reactions"), t, c)
+        spark,
+        "reaction_hourly",
+        lambda t, c: start_reaction_hourly(stream_table(spark, data_dir, "reactions"), t, c, windows=windows),
     )
-    horizon = dt.datetime.combine(rules.activity_snapshot + dt.timedelta(days=1), dt.time())
-    publish_closed_windows(spark, table, os.path.join(os.path.dirname(table), "windows"), horizon)
-    return current_reaction_hourly(spark, table)
+    return published_windows(spark, table, windows)
 
 
 def run_attendance_stream(spark: SparkSession, data_dir: str) -> DataFrame:

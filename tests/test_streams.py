@@ -6,7 +6,7 @@ import datetime as dt
 import itertools
 
 from fitledger.plans import community, settlement
-from fitledger.sources import Warehouse
+from fitledger.sources import KeyedTable, Warehouse
 from fitledger.streaming import jobs
 
 from .helpers import day, normalise, table
@@ -98,23 +98,53 @@ def test_stream_with_no_retained_rows_reads_empty(spark, scratch):
     assert got.columns == ["user_id", "likes_sent"] and got.count() == 0
 
 
-def test_closed_windows_are_appended_once(spark, scratch):
-    # reactions made up for the test: three hours of likes, the middle hour completed late
+def test_late_rows_correct_published_windows(spark, scratch):
+    # reactions made up for the test: hours of two days, one of them completed late
     def rows(items):
         return [{"user_id": u, "kind": "like", "target_type": "Entry", "target_id": "p", "like_count": n,
                  "created_ts": t, "snapshot_date": day("2019-08-28")} for u, t, n in items]
 
-    h = dt.datetime(2019, 8, 28, 10)
-    first = [("a", h, 1), ("b", h + dt.timedelta(minutes=70), 2)]
-    second = [("c", h + dt.timedelta(minutes=80), 3), ("d", h + dt.timedelta(minutes=150), None)]
+    h = dt.datetime(2019, 8, 27, 22)
+    first = [("a", h, 1), ("b", h + dt.timedelta(minutes=70), 2), ("b", h + dt.timedelta(hours=5), 4)]
+    second = [("c", h + dt.timedelta(minutes=80), 3), ("d", h + dt.timedelta(minutes=20), None)]
     table_path, checkpoint, root, out = f"{scratch}/t", f"{scratch}/c", f"{scratch}/data", f"{scratch}/windows"
-    for batch, horizon in ((first, h + dt.timedelta(hours=1)), (second, h + dt.timedelta(hours=3)), ([], h + dt.timedelta(hours=3))):
+    published = []
+    for batch in (first, second, []):
         if batch:
             table(spark, "reactions", rows(batch)).write.mode("append").parquet(f"{root}/reactions")
-        jobs.start_reaction_hourly(jobs.stream_table(spark, root, "reactions"), table_path, checkpoint).awaitTermination()
-        jobs.publish_closed_windows(spark, table_path, out, horizon)
-    got = sorted((r.window_start.hour, r.rows, r.like_total) for r in spark.read.parquet(out).collect())
-    assert got == [(10, 1, 1), (11, 2, 5), (12, 1, None)]
+        source = jobs.stream_table(spark, root, "reactions")
+        jobs.start_reaction_hourly(source, table_path, checkpoint, windows=out).awaitTermination()
+        found = jobs.published_windows(spark, table_path, out).collect()
+        published.append(sorted((r.window_start, r.rows, r.like_total) for r in found))
+    later = h + dt.timedelta(hours=5)
+    assert published[0] == [(h, 1, 1), (h + dt.timedelta(hours=1), 1, 2), (later, 1, 4)]
+    assert published[1] == published[2] == [(h, 2, 1), (h + dt.timedelta(hours=1), 2, 5), (later, 1, 4)]
+
+
+def test_an_honor_in_two_batches_is_stored_once(spark, scratch):
+    # honors made up for the test; each batch follows a restart
+    def honor(honor_id, user):
+        return {"honor_id": honor_id, "kind": "hot", "user_id": user, "post_id": "p", "snapshot_date": day("2019-08-28")}
+
+    root, stored = f"{scratch}/data", f"{scratch}/t"
+    folders = set()
+    for batch in ([honor("h1", None), honor("h2", "u")], [honor("h1", "v")], [honor("h3", "w")], [honor("h1", "a")], [honor("h2", None)], [honor("h2", None)]):
+        table(spark, "post_honors", batch).write.mode("append").parquet(f"{root}/post_honors")
+        source = jobs.stream_table(spark, root, "post_honors")
+        jobs.start_honor_dedup(source, stored, f"{scratch}/c").awaitTermination()
+        folders |= {str(p.relative_to(stored)) for p in (scratch / "t").glob("*/*")}
+    rows = KeyedTable(spark, stored, ["honor_id"]).current().collect()
+    assert sorted((r.honor_id, r.user_id, r.copies) for r in rows) == [("h1", "v", 3), ("h2", "u", 3), ("h3", "w", 1)]
+    assert folders == {f"{kind}/{number}" for kind in ("marks", "rows") for number in range(4)}
+
+
+def test_a_batch_delivered_again_changes_nothing(spark, scratch):
+    stored = KeyedTable(spark, str(scratch / "t"), ["k"])
+    for number, rows in enumerate(([("a", 1), (None, 2)], [("a", 3)])):
+        stored.write_batch(spark.createDataFrame(rows, "k string, v int"), number)
+    stored.write_batch(spark.createDataFrame([("a", 99)], "k string, v int"), 1)
+    stored.write_batch(spark.createDataFrame([("a", 99)], "k string, v int"), 0)
+    assert {tuple(r) for r in stored.current().collect()} == {("a", 3), (None, 2)}
 
 
 def test_stream_rejects_mistyped_files(spark, scratch):

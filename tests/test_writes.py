@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitledger import publish
 from fitledger.plans import checks, coaching, community_reports
-from fitledger.sources import SchemaMismatch, VersionedTable, Warehouse, write_partition
+from fitledger.sources import SchemaMismatch, StoredTable, Warehouse, write_partition
 
 from .helpers import normalise, table
 
@@ -38,7 +38,7 @@ def test_versioned_merge_keeps_the_later_update(spark, scratch):
     got = sorted((r.session_id, r.status, r.abnormal_type) for r in merged.collect())
     assert got == [("s1", 2, "late"), ("s2", 2, None)]  # tie on updated_ts: greater status wins
     assert normalise(again.collect()) == normalise(merged.collect())
-    assert VersionedTable(spark, path).latest_version() == 2
+    assert StoredTable(spark, path).latest_version() == 2
 
 
 def test_member_levels_merge_is_idempotent(spark, data_root, scratch):

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import checks, coaching, community, community_reports, history, models, network, settlement, sketches
+from .plans import audience, checks, coaching, community, community_reports, history, models, network, payroll, settlement, sketches
 from .streaming import jobs as streams
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -81,6 +81,14 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "label_precision": community_reports.run_label_precision,
     "level_band_changes": community_reports.run_level_band_changes,
     "duplicate_level_rows": community_reports.run_duplicate_level_rows,
+    "settlement_adjustments": payroll.run_settlement_adjustments,
+    "double_booked_coaches": payroll.run_double_booked_coaches,
+    "settlement_ledger": payroll.run_settlement_ledger,
+    "assignment_history": payroll.run_assignment_history,
+    "like_exchange_pairs": audience.run_like_exchange_pairs,
+    "author_cohort_retention": audience.run_author_cohort_retention,
+    "rolling_active_users": audience.run_rolling_active_users,
+    "post_counter_audit": audience.run_post_counter_audit,
     "approx_distinct_likers": sketches.run_approx_distinct_likers,
     "approx_daily_active_users": sketches.run_approx_daily_active_users,
     "approx_score_quantiles": sketches.run_approx_score_quantiles,

@@ -9,10 +9,10 @@ from .sinks import (
     write_partitions,
 )
 from .stored import KeyedTable, SnapshotHistory, StoredTable
-from .tables import SchemaMismatch, Warehouse, check_schema, snapshot, table_path
+from .tables import SchemaMismatch, Warehouse, check_schema, register_folder, snapshot, table_path
 
 __all__ = [
     "SCHEMAS", "SNAPSHOT_TABLES", "KeyedTable", "SnapshotHistory", "StoredTable", "cut_lineage", "new_run_folder",
     "shared_scratch", "write_partition", "write_partitions", "SchemaMismatch", "Warehouse",
-    "check_schema", "snapshot", "table_path",
+    "check_schema", "register_folder", "snapshot", "table_path",
 ]

@@ -1,8 +1,9 @@
 """Schema-checked scans of the warehouse tables.
 
 ``Warehouse`` binds a Spark session to a folder holding one Parquet dataset per
-table (``<name>.parquet`` or ``<name>/``).  Scans select declared columns only,
-so Parquet column pruning applies, and ``snapshot`` filters on a literal
+table (``<name>.parquet`` or ``<name>/``), or to a namespace of the session's
+catalog (``catalog:<namespace>``), whose tables have these names.  Every report
+takes either.  Scans select declared columns only, so column pruning applies, and ``snapshot`` filters on a literal
 ``snapshot_date`` so the scan prunes partitions (or row groups) of other snapshots.
 """
 
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 from .schemas import SCHEMAS, SNAPSHOT_TABLES, schema_errors
 
 
+CATALOG = "catalog:"
+
+
 class SchemaMismatch(ValueError):
-    """A table lacks a declared column or holds it with another type."""
+    """A table is missing, lacks a declared column or holds it with another type."""
 
 
 def table_path(root: str, name: str) -> str:
@@ -45,8 +49,27 @@ def read_checked(spark: SparkSession, name: str, path: str) -> DataFrame:
     return check_schema(name, spark.read.parquet(path))
 
 
+def read_catalog_table(spark: SparkSession, name: str, namespace: str) -> DataFrame:
+    """Table ``name`` of a catalog namespace, checked against the declared schema."""
+    if not spark.catalog.tableExists(f"{namespace}.{name}"):
+        raise SchemaMismatch(f"{name}: no such table in {namespace}")
+    spark.catalog.refreshTable(f"{namespace}.{name}")
+    return check_schema(name, spark.table(f"{namespace}.{name}"))
+
+
+def register_folder(spark: SparkSession, root: str, namespace: str) -> str:
+    """Make the tables of a folder known to the catalog under ``namespace`` and return the location to read them by.
+
+    The tables stay where they are; those that the namespace has already are left alone."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    for name in SCHEMAS:
+        if not spark.catalog.tableExists(f"{namespace}.{name}"):
+            spark.catalog.createTable(f"{namespace}.{name}", path=table_path(root, name), source="parquet")
+    return CATALOG + namespace
+
+
 class Warehouse:
-    """Reads the report inputs from one folder, checking each schema once."""
+    """Reads the report inputs from one folder or catalog namespace, checking each schema once."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -57,7 +80,10 @@ class Warehouse:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name}")
         if name not in self._checked:
-            self._checked[name] = read_checked(self.spark, name, table_path(self.root, name))
+            if self.root.startswith(CATALOG):
+                self._checked[name] = read_catalog_table(self.spark, name, self.root.removeprefix(CATALOG))
+            else:
+                self._checked[name] = read_checked(self.spark, name, table_path(self.root, name))
         return self._checked[name]
 
     def snapshot(self, name: str, day: dt.date) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audience, checks, coaching, community, community_reports, history, models, network, payroll, settlement, sketches
+from .plans import audience, checks, coaching, community, community_reports, history, models, network, payroll, profile, recommend, settlement, sketches
 from .streaming import jobs as streams
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -89,6 +89,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "author_cohort_retention": audience.run_author_cohort_retention,
     "rolling_active_users": audience.run_rolling_active_users,
     "post_counter_audit": audience.run_post_counter_audit,
+    "catalog_column_profile": profile.run_catalog_column_profile,
+    "author_recommendations": recommend.run_author_recommendations,
     "approx_distinct_likers": sketches.run_approx_distinct_likers,
     "approx_daily_active_users": sketches.run_approx_daily_active_users,
     "approx_score_quantiles": sketches.run_approx_score_quantiles,

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audience, checks, coaching, community, community_reports, history, models, network, payroll, profile, recommend, settlement, sketches
+from .plans import audience, checks, coaching, community, community_reports, history, models, network, payroll, profile, recommend, score_upkeep, settlement, sketches
 from .streaming import jobs as streams
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -91,6 +91,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "post_counter_audit": audience.run_post_counter_audit,
     "catalog_column_profile": profile.run_catalog_column_profile,
     "author_recommendations": recommend.run_author_recommendations,
+    "score_snapshot_update": score_upkeep.run_score_snapshot_update,
+    "score_quantile_ranges": sketches.run_score_quantile_ranges,
     "approx_distinct_likers": sketches.run_approx_distinct_likers,
     "approx_daily_active_users": sketches.run_approx_daily_active_users,
     "approx_score_quantiles": sketches.run_approx_score_quantiles,

@@ -1,6 +1,7 @@
 """Approximate dashboards: distinct likers, daily active users, score deciles and
 heavy reactors.
 
+Score quantiles over any range of weeks come from one stored KLL summary for each week.
 Distinct counts use HLL sketches, which merge map-side into fixed-size buffers,
 so a hot post or a busy day costs the same shuffle as a quiet one; small sets
 stay in the sketch's exact list mode.  Deciles use ``percentile_approx`` with a
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ..functions import id_time
 from ..rules import COMMUNITY_AS_WRITTEN, CommunityRules, SketchAccuracy
-from ..sources import Warehouse, snapshot
+from ..sources import Warehouse, cut_lineage, snapshot
 from .community import load_tables, unsorted_community_score
+from .history import community_score_history
 
 
 def _estimate(col: str, lg_k: int):
@@ -60,6 +62,26 @@ def approx_score_quantiles(scores: DataFrame, accuracy: SketchAccuracy = SketchA
     return pairs.select(F.col("p.q").alias("q"), F.col("p.score").alias("score"))
 
 
+def summarise_scores(history: DataFrame, accuracy: SketchAccuracy = SketchAccuracy()) -> DataFrame:
+    """One KLL summary of all scores of each week: (week_end, summary)."""
+    scores = history.where(F.col("score").isNotNull()).groupBy("week_end")
+    return scores.agg(F.kll_sketch_agg_double("score", F.lit(accuracy.score_summary_k)).alias("summary"))
+
+
+def score_quantile_ranges(summaries: DataFrame, accuracy: SketchAccuracy = SketchAccuracy()) -> DataFrame:
+    """Approximate quantiles of the pooled scores of every range of weeks, from the weeks' summaries alone.
+
+    The rows are as few as the pairs of weeks, whatever the number of users."""
+    first, last = summaries.select(F.col("week_end").alias("first_week")), summaries.select(F.col("week_end").alias("last_week"))
+    ranges = first.join(last, F.col("first_week") <= F.col("last_week"))
+    pooled = ranges.join(summaries, F.col("week_end").between(F.col("first_week"), F.col("last_week")))
+    pooled = pooled.groupBy("first_week", "last_week").agg(F.kll_merge_agg_double("summary", F.lit(accuracy.score_summary_k)).alias("summary"))
+    qs = F.array(*[F.lit(q) for q in accuracy.quantiles])
+    found = F.explode(F.arrays_zip(qs.alias("q"), F.kll_sketch_get_quantile_double("summary", qs).alias("score")))
+    asked = pooled.select("first_week", "last_week", F.kll_sketch_get_n_double("summary").alias("scores"), found.alias("found"))
+    return asked.select("first_week", "last_week", "found.q", "scores", "found.score")
+
+
 def heavy_reactors(
     reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN, accuracy: SketchAccuracy = SketchAccuracy()
 ) -> DataFrame:
@@ -91,3 +113,8 @@ def run_approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_heavy_reactors(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_reactors(Warehouse(spark, data_dir).table("reactions"))
+
+
+def run_score_quantile_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score quantiles of every range of the year's weeks; the weekly summaries are stored in a run folder first."""
+    return score_quantile_ranges(cut_lineage(summarise_scores(community_score_history(load_tables(spark, data_dir)))))

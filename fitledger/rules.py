@@ -227,5 +227,6 @@ class SketchAccuracy:
     distinct_likers_lg_k: int = 14
     daily_users_lg_k: int = 16
     quantile_accuracy: int = 10000
+    score_summary_k: int = 2000
     heavy_share: float = 0.01
     quantiles: tuple[float, ...] = field(default=(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9))

@@ -14,7 +14,7 @@ followed by one join to the level rows; see ``fitledger.operators.measures``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from ..functions import (
     zero_fill_and_cap,
 )
 from ..functions.timecodes import ms_to_seconds
+from ..operators.graph import split_join
 from ..operators.measures import MeasureSource, aggregate_sources
 from ..rules import COMMUNITY_AS_WRITTEN, COMMUNITY_CORRECTED, CommunityRules
 from ..sources import Warehouse, snapshot
@@ -114,17 +115,23 @@ def comments_sent_source(comments: DataFrame, rules: CommunityRules = COMMUNITY_
     )
 
 
-def _reactions(reactions: DataFrame, kind: str, target: str, rules: CommunityRules) -> DataFrame:
-    return snapshot(reactions, rules.activity_snapshot).where(
-        (F.col("kind") == kind)
-        & (F.col("target_type") == target)
-        & time_in(F.col("created_ts"), rules.year.start, _sent_window_end(rules))
-    )
+def _sent(kind: str, target: str, rules: CommunityRules) -> Column:
+    """Reactions of one kind to posts, made in the year."""
+    in_year = time_in(F.col("created_ts"), rules.year.start, _sent_window_end(rules))
+    return (F.col("kind") == kind) & (F.col("target_type") == target) & in_year
+
+
+def _bookmarked(rules: CommunityRules) -> Column:
+    return _sent("bookmark", rules.bookmark_target, rules)
+
+
+def _liked(rules: CommunityRules) -> Column:
+    return _sent("like", rules.like_target, rules)
 
 
 def bookmarks_made_source(reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> MeasureSource:
     """Bookmarks of posts made in the year, per user."""
-    rows = _reactions(reactions, "bookmark", rules.bookmark_target, rules)
+    rows = snapshot(reactions, rules.activity_snapshot).where(_bookmarked(rules))
     return MeasureSource(
         rows.select("user_id", F.lit(1).alias("_bookmark")), (F.count("_bookmark").alias("bookmarks_made"),)
     )
@@ -132,31 +139,49 @@ def bookmarks_made_source(reactions: DataFrame, rules: CommunityRules = COMMUNIT
 
 def likes_sent_source(reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> MeasureSource:
     """Sum of bundled like counts per user; NULL when every count is NULL."""
-    rows = _reactions(reactions, "like", rules.like_target, rules)
+    rows = snapshot(reactions, rules.activity_snapshot).where(_liked(rules))
     return MeasureSource(
         rows.select("user_id", F.col("like_count").alias("_like_count")),
         (F.sum("_like_count").alias("likes_sent"),),
     )
 
 
+def reactions_sent_source(reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> MeasureSource:
+    """Bookmarks made and likes sent from one scan."""
+    rows = snapshot(reactions, rules.activity_snapshot).where(_bookmarked(rules) | _liked(rules))
+    values = rows.select(
+        "user_id",
+        F.when(_bookmarked(rules), F.lit(1)).alias("_bookmark"),
+        F.when(_liked(rules), F.col("like_count")).alias("_like_count"),
+    )
+    return MeasureSource(values, (F.count("_bookmark").alias("bookmarks_made"), F.sum("_like_count").alias("likes_sent")))
+
+
+def _hot(rules: CommunityRules) -> Column:
+    return (F.col("kind") == "hot") & (F.col("state") >= 0) & day_in(F.col("honor_date"), rules.year.start, rules.year.end)
+
+
+def _featured(rules: CommunityRules) -> Column:
+    return (F.col("kind") == "featured") & time_in(F.col("honor_ts"), rules.year.start, _sent_window_end(rules))
+
+
 def hot_post_source(post_honors: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> MeasureSource:
     """Hot posts with a non-negative state dated in the year, per author."""
-    rows = snapshot(post_honors, rules.activity_snapshot).where(
-        (F.col("kind") == "hot")
-        & (F.col("state") >= 0)
-        & day_in(F.col("honor_date"), rules.year.start, rules.year.end)
-    )
+    rows = snapshot(post_honors, rules.activity_snapshot).where(_hot(rules))
     return MeasureSource(rows.select("user_id", F.lit(1).alias("_hot")), (F.count("_hot").alias("hot"),))
 
 
 def featured_post_source(post_honors: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> MeasureSource:
     """Featured posts timed in the year (last day as the rules say), per author."""
-    rows = snapshot(post_honors, rules.activity_snapshot).where(
-        (F.col("kind") == "featured") & time_in(F.col("honor_ts"), rules.year.start, _sent_window_end(rules))
-    )
-    return MeasureSource(
-        rows.select("user_id", F.lit(1).alias("_featured")), (F.count("_featured").alias("featured"),)
-    )
+    rows = snapshot(post_honors, rules.activity_snapshot).where(_featured(rules))
+    return MeasureSource(rows.select("user_id", F.lit(1).alias("_featured")), (F.count("_featured").alias("featured"),))
+
+
+def honors_source(post_honors: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> MeasureSource:
+    """Hot and featured posts from one scan."""
+    rows = snapshot(post_honors, rules.activity_snapshot).where(_hot(rules) | _featured(rules))
+    values = rows.select("user_id", F.when(_hot(rules), 1).alias("_hot"), F.when(_featured(rules), 1).alias("_featured"))
+    return MeasureSource(values, (F.count("_hot").alias("hot"), F.count("_featured").alias("featured")))
 
 
 def punishment_source(reports: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> MeasureSource:
@@ -202,22 +227,16 @@ def bad_label_source(
 ) -> MeasureSource:
     """Misconduct labels on each author's posts of the year, whatever the post's state.
 
-    Tags are first counted per entity and post rows per (post, author), so the
-    join multiplies two counts instead of fanning out tag rows."""
+    Tags are first counted per entity, so each post row meets one row at most and is
+    shuffled once; repeated post rows count their labels again."""
     tags = (
         post_tags.where(F.col("label_id").isin(*rules.bad_labels))
         .groupBy(F.col("entity_id").alias("post_id"))
         .agg(F.count(F.lit(1)).alias("_tags"))
     )
-    year_posts = (
-        posts.where(day_in(F.col("post_date"), rules.year.start, rules.year.end))
-        .groupBy("post_id", "author_id")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    rows = year_posts.join(tags, "post_id", "left").select(
-        F.col("author_id").alias("user_id"),
-        F.lit(1).alias("_year_post"),
-        (F.col("_copies") * zero_fill(F.col("_tags"))).alias("_bad"),
+    year_posts = posts.where(day_in(F.col("post_date"), rules.year.start, rules.year.end)).select("post_id", "author_id")
+    rows = split_join(year_posts, tags, "post_id", "left").select(
+        F.col("author_id").alias("user_id"), F.lit(1).alias("_year_post"), zero_fill(F.col("_tags")).alias("_bad")
     )
     return MeasureSource(rows, (F.count("_year_post").alias("_year_post_rows"), F.sum("_bad").alias("bad_labels")))
 
@@ -234,21 +253,19 @@ def follower_band(user_levels: DataFrame, rules: CommunityRules = COMMUNITY_AS_W
 # ------------------------------------------------------------------ features and score
 
 
-def _sources(tables: dict[str, DataFrame], rules: CommunityRules) -> list[MeasureSource]:
+def _sources(tables: Mapping[str, DataFrame], rules: CommunityRules) -> list[MeasureSource]:
     return [
         post_activity_source(tables["posts"], rules),
         comments_sent_source(tables["comments"], rules),
-        bookmarks_made_source(tables["reactions"], rules),
-        likes_sent_source(tables["reactions"], rules),
-        hot_post_source(tables["post_honors"], rules),
-        featured_post_source(tables["post_honors"], rules),
+        reactions_sent_source(tables["reactions"], rules),
+        honors_source(tables["post_honors"], rules),
         punishment_source(tables["reports"], rules),
         verification_source(tables["verifications"], rules),
         bad_label_source(tables["posts"], tables["post_tags"], rules),
     ]
 
 
-def raw_user_features(tables: dict[str, DataFrame], rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+def raw_user_features(tables: Mapping[str, DataFrame], rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
     """Level rows of users with a live post, with every measure before filling and capping."""
     measures = aggregate_sources("user_id", _sources(tables, rules)).where(F.col("live_posts") > 0)
     return follower_band(tables["user_levels"], rules).join(measures, "user_id")
@@ -283,14 +300,14 @@ def finish_features(
     )
 
 
-def user_feature_table(tables: dict[str, DataFrame], rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+def user_feature_table(tables: Mapping[str, DataFrame], rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
     """The wide per-user feature table: activity capped, sent engagement and honors
     zero-filled, likes sent zero-filled then capped; received sums keep NULLs."""
     return finish_features(raw_user_features(tables, rules), rules)
 
 
 def paired_scores(
-    tables: dict[str, DataFrame],
+    tables: Mapping[str, DataFrame],
     written: CommunityRules = COMMUNITY_AS_WRITTEN,
     corrected: CommunityRules = COMMUNITY_CORRECTED,
 ) -> DataFrame | None:
@@ -362,12 +379,12 @@ def score_order() -> list[Column]:
     return [F.desc_nulls_last("score"), F.asc("user_id"), F.desc_nulls_last("followers")]
 
 
-def community_score(tables: dict[str, DataFrame], rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+def community_score(tables: Mapping[str, DataFrame], rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
     """The ranked community score, best first."""
     return score_components(user_feature_table(tables, rules), rules).select(*SCORE_COLUMNS).orderBy(*score_order())
 
 
-def unsorted_community_score(tables: dict[str, DataFrame], rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
+def unsorted_community_score(tables: Mapping[str, DataFrame], rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:
     """The score rows without the final global sort, for reports that regroup them."""
     return score_components(user_feature_table(tables, rules), rules).select(*SCORE_COLUMNS)
 
@@ -391,14 +408,10 @@ def verification_pass_times(verifications: DataFrame, rules: CommunityRules = CO
 
 # ------------------------------------------------------------------ jobs over a warehouse folder
 
-COMMUNITY_TABLES = ("posts", "user_levels", "comments", "reactions", "post_honors", "reports", "verifications",
-                    "post_tags")
-
 
-def load_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The eight community tables of a warehouse folder, schema-checked."""
-    wh = Warehouse(spark, data_dir)
-    return {name: wh.table(name) for name in COMMUNITY_TABLES}
+def load_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The tables of a warehouse by name; each is opened and checked when it is first asked for."""
+    return Warehouse(spark, data_dir)
 
 
 def _single(source_of, key: str, out_key: str, columns: list[str]):

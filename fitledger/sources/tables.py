@@ -86,6 +86,9 @@ class Warehouse:
                 self._checked[name] = read_checked(self.spark, name, table_path(self.root, name))
         return self._checked[name]
 
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.table(name)
+
     def snapshot(self, name: str, day: dt.date) -> DataFrame:
         """One dated copy of a snapshot table; an absent snapshot yields no rows."""
         if name not in SNAPSHOT_TABLES:

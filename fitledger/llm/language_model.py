@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.sinks import cut_lineage
-from .ngram_trie import NgramTrie, discounted_count
+from .ngram_trie import NgramTrie, pair_count
 from .words import mix, word_hashes
 
 
@@ -27,9 +27,13 @@ from .words import mix, word_hashes
 class ModelRules:
     """Text bytes in a block, and how many tokens the single-word model weighs in a context.
 
-    There are as many shards as blocks, so blocks should grow with very large corpora."""
+    There are as many shards as blocks, and a request for each block and shard.  So that
+    requests grow with the corpus and not with its square, there is at most one for so
+    many text bytes, and beyond some 30 GB of text a block grows with the corpus's root
+    (to about 650 MB at 100 TB, which a task then has to hold several times over)."""
 
     block_bytes: int = 12 << 20
+    request_bytes: int = 4096
     prior_tokens: float = 100.0
 
 
@@ -134,10 +138,11 @@ def _scorer(shards: int, tokens: int, vocabulary: int, rules: ModelRules):
         words, pairs = block.shard_order(shards)
         for shard, own_counts, values, frequent in zip(*(answers[c] for c in ("shard", "word_counts", "pair_values", "frequent_counts")), strict=True):
             counts[words[shard.as_py()]] = np.frombuffer(own_counts.as_py(), dtype=np.int64)
-            seen[pairs[shard.as_py()]] = discounted_count(np.frombuffer(values.as_py(), dtype=np.uint8), np.frombuffer(frequent.as_py()))
+            seen[pairs[shard.as_py()]] = pair_count(np.frombuffer(values.as_py(), dtype=np.uint8), np.frombuffer(frequent.as_py()))
         single = (counts + 1) / (tokens + vocabulary + 1)
         before, word = block.pairs
-        pair = (seen + rules.prior_tokens * single[word]) / (np.maximum(counts[before], seen) + rules.prior_tokens)
+        # A context's counts add up to its own count, so the probabilities of all successors add up to 1.
+        pair = (np.minimum(seen, counts[before]) + rules.prior_tokens * single[word]) / (counts[before] + rules.prior_tokens)
 
         def total(each: np.ndarray) -> np.ndarray:
             return np.bincount(block.text_of, weights=each, minlength=texts.num_rows)
@@ -160,12 +165,13 @@ def score_texts(documents: DataFrame, train: Column, rules: ModelRules = ModelRu
     row.  Words are lower-cased (A-Z) and each text ends with an end token; a null
     or empty text is that token alone.  ``base_score`` uses single words with one
     added to each count.  ``score`` also uses the word before, with the single-word
-    probability as prior."""
+    probability as prior; after each word, the probabilities of all training words and
+    of any other one add up to 1, but for the rounding of counts above 32."""
     rows = documents.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train")
     )
     size = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    shards = int(size // rules.block_bytes) + 1
+    shards = int(size // max(rules.block_bytes, (size * rules.request_bytes) ** 0.5)) + 1
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(shards)).cast("int")).groupBy("block")
     answers = cut_lineage(blocks.applyInArrow(_asker(shards), _REQUEST).groupBy("shard").applyInArrow(_answer, _ANSWER))
     tokens, vocabulary = answers.agg(F.sum("tokens"), F.sum("vocabulary")).first()

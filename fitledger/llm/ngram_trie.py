@@ -3,9 +3,9 @@
 Words are hashes.  The first level holds the contexts; the second holds every
 context's successors one after another, each as the context's rank followed by a
 part of the successor's hash, which makes the whole level one growing sequence.  A
-search for a successor is thus relative to its context.  Values are logarithms of
-discounted counts in one byte.  The few counts too great for that, above about four
-million, stand exactly in a list of their own.
+search for a successor is thus relative to its context.  A pair's count takes one
+byte: small counts stand as they are, greater ones as logarithms, to about 2 percent.
+The few that are too great for that stand exactly in a list of their own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ import tempfile
 import numpy as np
 
 _SUCCESSOR_BITS = 40
-_DISCOUNT = 0.5
+_EXACT = 32  # counts up to this are their own value
+_STEPS = 24  # values for each factor of e beyond
 _FREQUENT = 255  # the value of pairs whose counts are listed
 
 
@@ -85,10 +86,11 @@ class NgramTrie:
         self.contexts = EliasFano(contexts, self._store)
         keys = self._keys(rank, successor)
         self.successors = EliasFano(keys, self._store)
-        values = np.clip(np.rint(1 + 16 * np.log(counts / (1 - _DISCOUNT) - _DISCOUNT / (1 - _DISCOUNT))), 1, _FREQUENT).astype(np.uint8)
+        steps = _EXACT + np.rint(_STEPS * np.log(np.maximum(counts, _EXACT) / _EXACT))
+        values = np.where(counts <= _EXACT, counts, np.minimum(steps, _FREQUENT)).astype(np.uint8)
         self.values = self._store(values)
         self.frequent = np.flatnonzero(values == _FREQUENT)
-        self.frequent_counts = counts[self.frequent] - _DISCOUNT
+        self.frequent_counts = counts[self.frequent].astype(np.float64)
 
     def _store(self, array: np.ndarray) -> np.ndarray:
         if not array.size:
@@ -115,8 +117,10 @@ class NgramTrie:
         return values, self.frequent_counts[np.searchsorted(self.frequent, place[values[known] == _FREQUENT])]
 
 
-def discounted_count(values: np.ndarray, frequent_counts: np.ndarray) -> np.ndarray:
-    """The discounted counts that a lookup's answer stands for, to about 3 percent."""
-    counts = np.where(values > 0, (1 - _DISCOUNT) * np.exp((values.astype(np.float64) - 1) / 16), 0.0)
+def pair_count(values: np.ndarray, frequent_counts: np.ndarray) -> np.ndarray:
+    """The counts that a lookup's answer stands for."""
+    counts = values.astype(np.float64)
+    great = values > _EXACT
+    counts[great] = _EXACT * np.exp((counts[great] - _EXACT) / _STEPS)
     counts[values == _FREQUENT] = frequent_counts
     return counts

@@ -25,8 +25,12 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     compared exactly.  A text with fewer lines than a window, an empty or a null
     one stays as it is.  Rows with the same id and text count as one document and
     are treated alike; of rows without an id, equal texts do."""
-    documents = documents.drop("removed_lines").withColumn("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
-    lines = documents.select("_row", F.split(text_col, "\n").alias("_lines"))
+    # The caller's columns travel in one struct, where their names can't clash with those used here.
+    whole, key = F.struct("*").alias("_whole"), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("_row")
+    columns = [c for c in documents.columns if c != "removed_lines"]
+    documents = documents.drop("removed_lines").select(whole, key)
+    original = F.col("_whole")[text_col]
+    lines = documents.select("_row", F.split(original, "\n").alias("_lines"))
     lines = lines.where(F.size("_lines") >= window)
     # Two hashes of each line make a key of 128 bits.
     hashes = lines.select(
@@ -42,12 +46,12 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     later = split_join(windows, repeated.select("_window", "_first"), "_window").where(place != F.col("_first"))
     lost = F.transform(F.collect_set("_at"), lambda at: F.sequence(at, at + window - 1))
     removed = later.groupBy("_row").agg(F.array_distinct(F.flatten(lost)).alias("_removed"))
-    marked = split_join(documents, removed, "_row", "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split(text_col, "\n")))
+    marked = split_join(documents, removed, "_row", "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split(original, "\n")))
     places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     rest = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
-    text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(rest)
-    columns = [text.alias(c) if c == text_col else F.col(c) for c in documents.columns if c != "_row"]
-    return marked.select(*columns, F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"))
+    text = F.when(F.col("_removed").isNull(), original).otherwise(rest)
+    kept = [(text if c == text_col else F.col("_whole")[c]).alias(c) for c in columns]
+    return marked.select(*kept, F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"))
 
 
 def run_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

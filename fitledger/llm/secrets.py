@@ -1,7 +1,8 @@
 """Secrets in texts: credentials by pattern, and random strings by character Markov models.
 
 Two first-order models over characters, one of random strings and one of ordinary
-words and identifiers, are trained from labelled samples.  A long run of key-like
+words and identifiers, are trained from labelled samples: fixed ones, and those that
+some of the texts hold.  A long run of key-like
 characters counts as a secret if the random model explains it better: the mean
 log-likelihood ratio of its character pairs is above a threshold.  Everything runs
 as built-in Spark expressions.
@@ -9,6 +10,7 @@ as built-in Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +27,9 @@ ANY = rf"(?i:passw|secret|token|api_?key)|{LONG_RUN}"
 
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
 _SIZE = len(_ALPHABET) + 1
-_MARK, _OTHER = "\x01", "\x02"
+_MARK, _OTHER, _COVER = "\x01", "\x02", "\x03"
+# A long run that touches no covered span.  Runs are as long as they can be, so one that overlaps a span touches it too.
+_FREE_RUN = rf"(?<![A-Za-z0-9+/_=\-{_COVER}])[A-Za-z0-9+/_=-]{{20,}}+(?!{_COVER})"
 
 
 @dataclass(frozen=True)
@@ -59,36 +63,63 @@ def fit_secrets(samples: DataFrame) -> SecretModel:
     return SecretModel(tuple(round(log(a / b), 4) for a, b in zip(likelihoods(True), likelihoods(False), strict=True)))
 
 
-def labelled_samples(documents: DataFrame, text_col: str = "text", texts: int = 1000) -> DataFrame:
-    """Samples from at most ``texts`` texts that hold credentials: those, and the words around them.
+# Common parts of identifiers, joined in pairs for the fixed samples.
+_NAME_PARTS = (
+    "account address array batch buffer cache check client column config count data default device document error event "
+    "field file filter format handler header index input item key label length level list load local manager message "
+    "method model name node number object option output page parameter path process product query record request result "
+    "row server service session size source start state status string system table target text time type update user value version"
+).split()
 
-    The texts are those with the least hashes; exact patterns tell the labels."""
-    rows = documents.where(F.col(text_col).rlike(f"{ACCESS}|{HEX}") & (F.length(text_col) <= 30_000))
-    rows = rows.select(F.col(text_col).alias("t"), F.xxhash64(text_col).alias("at"))
+
+def fixed_samples(spark: SparkSession) -> DataFrame:
+    """Labelled samples that need no corpus: digests in several alphabets, and identifiers in several styles."""
+    digests = spark.range(600).select(F.sha2(F.col("id").cast("string").cast("binary"), 256).alias("h"))
+    written = F.array(F.base64(F.unhex("h")), F.translate(F.base64(F.unhex(F.reverse("h"))), "+/=", ""), F.substring("h", 1, 16))
+    random = digests.select(F.explode(written).alias("text"), F.lit(True).alias("secret"))
+    parts = F.array(*[F.lit(p) for p in _NAME_PARTS])
+    pair = [F.get(parts, (F.col("id") % len(_NAME_PARTS)).cast("int")), F.get(parts, (F.col("id") * 7 % len(_NAME_PARTS)).cast("int"))]
+    names = F.array(F.concat_ws("_", *pair), F.concat_ws("-", *pair), F.concat(pair[0], F.initcap(pair[1])), F.upper(F.concat_ws("_", *pair)))
+    return random.union(spark.range(600).select(F.explode(names), F.lit(False)))
+
+
+def labelled_samples(documents: DataFrame, text_col: str = "text", texts: int = 1000, most_characters: int = 30_000) -> DataFrame:
+    """The fixed samples, and the credentials and ordinary words of at most ``texts`` different texts.
+
+    The texts are those with the least hashes among texts of at most
+    ``most_characters``; exact patterns tell the labels."""
+    rows = documents.where(F.length(text_col) <= most_characters).select(F.col(text_col).alias("t"), F.xxhash64(text_col).alias("at"))
     last = rows.select("at").distinct().orderBy("at").limit(texts).agg(F.max("at")).first()[0]
     rows = rows.where(F.col("at") <= last).groupBy("at").agg(F.first("t").alias("t"))
     secret = F.regexp_extract_all("t", F.lit(f"{ACCESS}|{HEX}"), F.lit(0))
     ordinary = F.regexp_extract_all("t", F.lit(r"\b[A-Za-z]+(?:[_-][A-Za-z]+)*\b"), F.lit(0))
-    return rows.select(F.explode(secret).alias("text"), F.lit(True).alias("secret")).union(
-        rows.select(F.explode(ordinary).alias("text"), F.lit(False).alias("secret"))
-    )
+    found = rows.select(F.explode(secret), F.lit(True)).union(rows.select(F.explode(ordinary), F.lit(False)))
+    return fixed_samples(documents.sparkSession).union(found)
 
 
 def _matches(text: Column, pattern: str) -> Column:
     """(start, end, value) of the leftmost non-overlapping matches, in code points.
 
-    Matches are set off by a mark and the text is cut there, so every second part
-    is a match and the lengths before it add up to its start."""
+    Matches are set off by marks.  The text is cut there, so every second part is a
+    match; every second mark stands at a start, moved on by the marks before it.
+    Nothing is built up match by match, so long lists take time in proportion."""
+    marked = F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}")
+    parts = F.split(marked, _MARK)
+    marks = F.array_compact(F.transform(F.split(marked, ""), lambda c, i: F.when(c == _MARK, i)))
+    starts = F.transform(F.filter(marks, lambda _, i: i % 2 == 0), lambda at, i: at - 2 * i)
+    pairs = F.arrays_zip(starts.alias("start"), F.filter(parts, lambda _, i: i % 2 == 1).alias("value"))
+    found = F.transform(pairs, lambda m: F.struct(m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"), m["value"].alias("value")))
+    return F.when(F.contains(marked, F.lit(_MARK)), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+
+
+def _covered(text: Column, pattern: str, counts: Callable[[Column], Column] = lambda _: F.lit(True)) -> Column:
+    """The text with each match that counts covered, character by character."""
     parts = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    state = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("found"))
+    return F.array_join(F.transform(parts, lambda p, i: F.when((i % 2 == 1) & counts(p), F.repeat(F.lit(_COVER), F.length(p))).otherwise(p)), "")
 
-    def step(s: Column, part: Column) -> Column:
-        end = s["at"] + F.length(part)
-        found = F.struct(s["at"].alias("start"), end.alias("end"), part.alias("value"))
-        return F.struct(end.alias("at"), (~s["inside"]).alias("inside"), F.when(s["inside"], F.concat(s["found"], F.array(found))).otherwise(s["found"]).alias("found"))
 
-    return F.when(F.size(parts) > 1, F.aggregate(parts, state, step, lambda s: s["found"])).otherwise(none)
+def _assigned(match: Column) -> Column:
+    return F.length(F.regexp_extract(match, ASSIGN, 2)) >= 6
 
 
 def _randomness(value: Column, model: SecretModel) -> Column:
@@ -109,22 +140,23 @@ def find_secrets(documents: DataFrame, model: SecretModel, text_col: str = "text
     Positions are code points, ends exclusive; ``rank`` is the kind's place in
     ``KINDS``.  A ``random`` span overlaps no other.  Null and empty texts hold
     none.  A column already named ``spans_col`` is replaced."""
-    documents = documents.drop(spans_col)
-    text = F.translate(F.col(text_col), _MARK, _OTHER)
+    # The caller's columns travel in one struct, where their names can't clash with those used here.
+    rows = documents.drop(spans_col).select(F.struct("*").alias("row"))
+    raw = F.col("row")[text_col]
+    text = F.translate(raw, _MARK + _COVER, _OTHER * 2)
 
     def spans(matches: Column, kind: str) -> Column:
         return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind")))
 
-    assigned = F.filter(_matches(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["value"], ASSIGN, 2)) >= 6)
+    assigned = F.filter(_matches(text, ASSIGN), lambda m: _assigned(m["value"]))
     base = F.concat(spans(assigned, "assign"), spans(_matches(text, ACCESS), "access"), spans(_matches(text, HEX), "hex"))
-    some = F.coalesce(F.col(text_col).rlike(ANY), F.lit(False))
+    some = F.coalesce(raw.rlike(ANY), F.lit(False))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    found = documents.withColumn("_base", F.when(some, base).otherwise(none))
-    found = found.withColumn("_runs", F.when(some, _matches(text, LONG_RUN)))
-    free = F.filter("_runs", lambda r: ~F.exists("_base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    random = spans(F.filter(free, lambda r: _randomness(r["value"], model) >= model.threshold), "random")
-    every = F.when(F.size("_runs") > 0, F.concat("_base", random)).otherwise(F.col("_base"))
-    return found.select(*documents.columns, F.array_sort(every).alias(spans_col))
+    free = _matches(_covered(_covered(_covered(text, ASSIGN, _assigned), ACCESS), HEX), _FREE_RUN)
+    found = rows.select("row", F.when(some, base).otherwise(none).alias("base"), F.when(raw.rlike(LONG_RUN), free).alias("free"))
+    random = spans(F.filter("free", lambda r: _randomness(r["value"], model) >= model.threshold), "random")
+    every = F.when(F.size("free") > 0, F.concat("base", random)).otherwise(F.col("base"))
+    return found.select("row.*", F.array_sort(every).alias(spans_col))
 
 
 def run_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

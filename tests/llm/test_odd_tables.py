@@ -74,7 +74,8 @@ def test_near_duplicates_match_all_pairs(spark):
 @pytest.fixture(scope="module")
 def clashing(spark):
     """Rows whose other columns have the names of result columns."""
-    names = ("removed_lines", "quality_score", "private_data", "secrets", "piece_ids", "component_id", "kept", "score", "label")
+    names = ("removed_lines", "quality_score", "private_data", "secrets", "piece_ids", "component_id", "kept", "score", "label",
+             "_row", "_key", "_removed", "_lines", "_whole", "row", "base", "free")
     rows = [(1, "a plain text"), (1, "a plain text"), (None, None), (2, ""), (3, "x" * 300_000)]
     return spark.createDataFrame(rows, "doc_id long, text string").select("*", *[F.lit("mine").alias(n) for n in names])
 

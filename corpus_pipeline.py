@@ -25,8 +25,9 @@ from fitledger.sources.sinks import new_run_folder
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the compression classifier rejects."""
     rules = QualityRules()
-    scored = score_quality(docs, fit_on_folder(spark, data_dir, rules), score_col="_quality")
-    return scored.where(F.col("_quality") >= rules.accepted).drop("_quality")
+    score = _free_name(docs, "quality")
+    scored = score_quality(docs, fit_on_folder(spark, data_dir, rules), score_col=score)
+    return scored.where(F.col(score) >= rules.accepted).drop(score)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,17 +39,19 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates.
 
-    Of rows that repeat an id one stays; rows without an id stay."""
+    Of rows that repeat both id and text one stays; rows without an id stay."""
+    copy = _free_name(docs, "copy")
     kept = near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    rows = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").withColumn("_copy", first).where("_copy = 1")
+    first = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    rows = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").withColumn(copy, first).where(F.col(copy) == 1)
     return rows.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    found = find_private_data(docs, fit_private_data(docs), spans_col="_spans", redact=True)
-    return found.drop("_spans").withColumn("n_chars", _length(docs))
+    spans = _free_name(docs, "spans")
+    found = find_private_data(docs, fit_private_data(docs), spans_col=spans, redact=True)
+    return found.drop(spans).withColumn("n_chars", _length(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,6 +59,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as make it no column of ``docs``."""
+    while name in docs.columns:
+        name = "_" + name
+    return name
+
+
 def _length(docs: DataFrame):
     return F.length("text").cast(docs.schema["n_chars"].dataType)
 

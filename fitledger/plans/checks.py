@@ -25,7 +25,7 @@ from ..rules import (
     SettlementRules,
     SnapshotPair,
 )
-from ..sources import SNAPSHOT_TABLES, Warehouse, check_schema, snapshot, write_partition
+from ..sources import SNAPSHOT_TABLES, Warehouse, check_schema, new_run_folder, snapshot, table_path, write_partition
 from ..sources.sinks import null_safe_join_condition
 from .settlement import period_assignments
 
@@ -159,14 +159,14 @@ def assignment_snapshot_stats(assignments: DataFrame, day: dt.date) -> DataFrame
     ).select(F.lit(day).alias("snapshot_date"), "rows", "distinct_rows", "sessions", "coaches", "null_start")
 
 
-def load_assignment_snapshot(spark: SparkSession, source_path: str, table_path: str, day: dt.date) -> DataFrame:
+def load_assignment_snapshot(spark: SparkSession, source_path: str, target: str, day: dt.date) -> DataFrame:
     """Check the source's columns and types, then write its rows of ``day`` as the
-    ``snapshot_date=day`` partition of ``table_path``, replacing only that partition.
+    ``snapshot_date=day`` partition of ``target``, replacing only that partition.
     Returns the snapshot's row counts read back from the written partition."""
     source = check_schema("assignments", spark.read.parquet(source_path))
     rows = snapshot(source, day).drop("snapshot_date")
-    write_partition(rows, table_path, "snapshot_date", day)
-    loaded = spark.read.schema(source.schema).parquet(table_path).where(F.col("snapshot_date") == F.lit(day))
+    write_partition(rows, target, "snapshot_date", day)
+    loaded = spark.read.schema(source.schema).parquet(target).where(F.col("snapshot_date") == F.lit(day))
     return assignment_snapshot_stats(check_schema("assignments", loaded), day)
 
 
@@ -218,4 +218,6 @@ def run_session_version_conflicts(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_assignment_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assignment_snapshot_stats(Warehouse(spark, data_dir).table("assignments"), SETTLEMENT_AS_WRITTEN.snapshot)
+    """Load the settlement's assignment snapshot into a table in a fresh run folder and report what arrived."""
+    target = new_run_folder(spark, "assignment_load")
+    return load_assignment_snapshot(spark, table_path(data_dir, "assignments"), target, SETTLEMENT_AS_WRITTEN.snapshot)

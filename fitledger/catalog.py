@@ -29,6 +29,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "regional_bonus_totals": settlement.run_regional_bonus_totals,
     "coach_abnormality_rates": coaching.run_coach_abnormality_rates,
     "co_taught_sessions": coaching.run_co_taught_sessions,
+    "substitute_coaches": coaching.run_substitute_coaches,
     "venue_daily_load": coaching.run_venue_daily_load,
     "course_monthly_sessions": coaching.run_course_monthly_sessions,
     "session_current": coaching.run_session_current,
@@ -61,6 +62,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "community_score": community.run_community_score,
     "community_score_corrected": community.run_community_score_corrected,
     "community_score_history": history.run_community_score_history,
+    "level_reassignment": community_reports.run_level_reassignment,
     "score_by_level": community_reports.run_score_by_level,
     "top_scores_per_level": community_reports.run_top_scores_per_level,
     "engagement_by_follower_band": community_reports.run_engagement_by_follower_band,
@@ -86,6 +88,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "settlement_ledger": payroll.run_settlement_ledger,
     "assignment_history": payroll.run_assignment_history,
     "like_exchange_pairs": audience.run_like_exchange_pairs,
+    "author_audience_overlap": audience.run_author_audience_overlap,
+    "inactive_author_forecast": audience.run_inactive_author_forecast,
     "author_cohort_retention": audience.run_author_cohort_retention,
     "rolling_active_users": audience.run_rolling_active_users,
     "post_counter_audit": audience.run_post_counter_audit,

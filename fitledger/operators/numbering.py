@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources import cut_lineage
+
 BUCKETS = 1024
 
 
@@ -19,3 +21,17 @@ def dense_numbers(rows: DataFrame, key: str, number: str) -> DataFrame:
     before = Window.partitionBy(F.lit(0)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
     return ranked.join(F.broadcast(starts), "_bucket").select(key, (F.col("_start") + F.col("_rank") - 1).alias(number))
+
+
+def sorted_numbers(rows: DataFrame, order: list[Column], number: str) -> DataFrame:
+    """``rows`` with their place in the given order, from 1 without gaps.
+
+    Rows are split into ranges of the order, which are numbered side by side.  The split
+    is stored first, as a repeated split could place rows otherwise.  Rows that the
+    order doesn't tell apart come in any order and fall in one range, so name a key last."""
+    split = cut_lineage(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(F.lit(0)).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = split.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    starts = starts.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    ranked = split.withColumn("_rank", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    return ranked.join(F.broadcast(starts), "_range").withColumn(number, F.col("_start") + F.col("_rank")).drop("_range", "_rank", "_start")

@@ -4,14 +4,17 @@ course sessions, and the current state of sessions and the roster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import month_start
 from ..operators import latest_row_per_key
+from ..operators.graph import split_join
 from ..rules import SETTLEMENT_AS_WRITTEN, SettlementRules
-from ..sources import StoredTable, Warehouse
-from .settlement import finished_sessions, period_assignments
+from ..sources import StoredTable, Warehouse, snapshot
+from .settlement import active_coaches, finished_sessions, period_assignments
+
+SCHEDULED, CANCELLED = 0, 1  # class statuses
 
 
 def coach_abnormality_rates(
@@ -77,6 +80,44 @@ def course_monthly_sessions(
     )
 
 
+def _hour_number(time: Column) -> Column:
+    return F.datediff(time, F.lit("1970-01-01")) * 24 + F.hour(time)
+
+
+def substitute_coaches(
+    assignments: DataFrame, sessions: DataFrame, coaches: DataFrame, rules: SettlementRules = SETTLEMENT_AS_WRITTEN, choices: int = 3
+) -> DataFrame:
+    """For each class scheduled after the pay period, the coaches best placed to step in.
+
+    Coaches of a course and venue are ranked once by the classes they taught there.  A
+    coach is busy within an hour of any class assigned to them that isn't cancelled.
+    From the places of the busy ones follow the first free places, so classes and coaches
+    are never paired."""
+    after = F.lit(rules.period.end_exclusive.isoformat()).cast("timestamp_ntz")
+    place_key, hour = ["course_id", "venue"], F.expr("INTERVAL 1 HOUR")
+    classes = sessions.select("session_id", *place_key, "start_ts", "status")
+    assigned = snapshot(assignments, rules.period.end).select("coach_id", "session_id").distinct()
+    assigned = assigned.join(active_coaches(coaches, rules).select("coach_id").distinct(), "coach_id")
+    held = split_join(assigned, classes, "session_id")
+    taught = finished_sessions(held, rules).where("course_id IS NOT NULL AND venue IS NOT NULL").select(*place_key, "coach_id", "session_id").distinct()
+    taught = taught.groupBy(*place_key, "coach_id").agg(F.count(F.lit(1)).alias("experience"))
+    ranked = taught.withColumn("place", F.row_number().over(Window.partitionBy(*place_key).orderBy(F.desc("experience"), "coach_id")))
+
+    coming = classes.where((F.col("status") == SCHEDULED) & (F.col("start_ts") >= after) & F.col("course_id").isNotNull() & F.col("venue").isNotNull())
+    coming = coming.select("session_id", *place_key, "start_ts").distinct()
+    times = coming.select(*place_key, "start_ts").distinct()
+    busy = held.where(~F.col("status").eqNullSafe(CANCELLED) & (F.col("start_ts") > after - hour)).select("coach_id", F.col("start_ts").alias("busy_ts")).distinct()
+    busy = busy.join(ranked, "coach_id").select(*place_key, "place", "busy_ts", F.explode(F.sequence(_hour_number(F.col("busy_ts")) - 1, _hour_number(F.col("busy_ts")) + 1)).alias("hour"))
+    met = times.withColumn("hour", _hour_number(F.col("start_ts"))).join(busy, [*place_key, "hour"])
+    met = met.where((F.col("busy_ts") > F.col("start_ts") - hour) & (F.col("busy_ts") < F.col("start_ts") + hour))
+    taken = met.groupBy(*place_key, "start_ts").agg(F.collect_set("place").alias("taken"))
+    taken = times.join(taken, [*place_key, "start_ts"], "left").withColumn("taken", F.coalesce("taken", F.array().cast("array<int>")))
+    free = F.slice(F.array_except(F.sequence(F.lit(1), F.size("taken") + choices), "taken"), 1, choices)
+    chosen = taken.select(*place_key, "start_ts", F.posexplode(free).alias("before", "place")).join(ranked, [*place_key, "place"])
+    rows = coming.join(chosen, [*place_key, "start_ts"])
+    return rows.select("session_id", *place_key, "start_ts", (F.col("before") + 1).alias("rank"), "coach_id", "experience")
+
+
 SESSION_ORDER = ["updated_ts", "status", "abnormal_type", "course_id", "venue", "start_ts"]
 ROSTER_ORDER = ["updated_ts", "status", "employee_id", "occupation_type", "nickname", "name", "region"]
 
@@ -125,6 +166,11 @@ def run_course_monthly_sessions(spark: SparkSession, data_dir: str) -> DataFrame
     return course_monthly_sessions(wh.table("sessions"), wh.table("courses"))
 
 
+def run_substitute_coaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return substitute_coaches(wh.table("assignments"), wh.table("sessions"), wh.table("coaches"))
+
+
 def run_session_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_current(Warehouse(spark, data_dir).table("sessions"))
 

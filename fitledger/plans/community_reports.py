@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import band_points, day_in, month_start, week_start
 from ..operators import global_top_k, latest_row_per_key, top_k_per_group
+from ..operators.numbering import sorted_numbers
 from ..rules import (
     COMMUNITY_AS_WRITTEN,
     COMMUNITY_CORRECTED,
@@ -21,7 +22,7 @@ from ..rules import (
     CommunityRules,
     SnapshotPair,
 )
-from ..sources import Warehouse, snapshot
+from ..sources import Warehouse, cut_lineage, snapshot
 from .community import (
     RECEIVED,
     live_posts,
@@ -45,6 +46,21 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ score-derived
 
 
+def level_reassignment(scores: DataFrame) -> DataFrame:
+    """New levels that follow the score while each level keeps its number of users.
+
+    Users in order of score and their present levels in order meet by place, so the
+    lowest score gets the lowest level.  A user with several rows counts by the highest
+    score and level; users without a level are left out."""
+    users = scores.where(F.col("level").isNotNull()).groupBy("user_id").agg(F.max("score").alias("score"), F.max("level").alias("old_level"))
+    users = cut_lineage(users)
+    by_score = sorted_numbers(users, [F.asc("score"), F.asc("user_id")], "place")
+    by_level = sorted_numbers(users.select("user_id", "old_level"), [F.asc("old_level"), F.asc("user_id")], "place")
+    placed = by_score.join(by_level.select("place", F.col("old_level").alias("new_level")), "place")
+    total = users.agg(F.count(F.lit(1)).alias("total"))
+    return placed.crossJoin(F.broadcast(total)).select("user_id", "score", F.expr("total - place + 1").alias("rank"), "old_level", "new_level")
+
+
 def score_by_level(scores: DataFrame) -> DataFrame:
     """Score distribution per level.  The mean sums scores exactly as decimals and
     divides once, so it does not depend on how rows are partitioned."""
@@ -317,6 +333,10 @@ def duplicate_level_rows(user_levels: DataFrame, rules: CommunityRules = COMMUNI
 # ------------------------------------------------------------------ jobs over a warehouse folder
 
 
+def run_level_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_reassignment(unsorted_community_score(load_tables(spark, data_dir), COMMUNITY_CORRECTED))
+
+
 def run_score_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_by_level(unsorted_community_score(load_tables(spark, data_dir)))
 

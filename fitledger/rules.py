@@ -220,13 +220,26 @@ LEVEL_SNAPSHOTS = SnapshotPair("2019-08-18", "2019-08-19")
 REACTION_SNAPSHOTS = SnapshotPair("2019-08-27", "2019-08-28")
 
 
+@dataclass(frozen=True)
+class AudienceRules:
+    """Authors with ``least_audience`` likers or more are compared.
+
+    Every pair that shares ``least_overlap`` of its joint audience is found.  Pairs are
+    reported from ``reported_overlap`` on, lower by more than an estimate's error."""
+
+    least_audience: int = 50
+    least_overlap: float = 0.05
+    reported_overlap: float = 0.04
+
+
 @dataclass(frozen=True)
 class SketchAccuracy:
-    """Sketch sizes for approximate reports (log2 of the HLL register count)."""
+    """Sketch sizes for approximate reports (log2 of the HLL register count, or of an audience summary's entries)."""
 
     distinct_likers_lg_k: int = 14
     daily_users_lg_k: int = 16
     quantile_accuracy: int = 10000
     score_summary_k: int = 2000
+    audience_lg_k: int = 15
     heavy_share: float = 0.01
     quantiles: tuple[float, ...] = field(default=(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9))

@@ -108,6 +108,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "reaction_hourly_stream": streams.run_reaction_hourly_stream,
     "attendance_stream": streams.run_attendance_stream,
     "honor_stream_dedup": streams.run_honor_stream_dedup,
+    "live_community_score": streams.run_live_community_score,
     "reaction_sessions_stream": streams.run_reaction_sessions_stream,
     "user_engagement_clusters": models.run_user_engagement_clusters,
     "punishment_risk_model": models.run_punishment_risk_model,

@@ -50,16 +50,23 @@ def measure_changes(tables: dict[str, DataFrame], rules: CommunityRules, pair: S
     return aggregate_sources("user_id", sources, total).where(" OR ".join(f"{name}_growth != 0" for name in MEASURES))
 
 
-def _scored(raw: DataFrame, rules: CommunityRules, keep: Sequence[str] = ()) -> DataFrame:
+def score_rows(raw: DataFrame, rules: CommunityRules, keep: Sequence[str] = ()) -> DataFrame:
     """Score rows with the likes sent before their cap; the other capped measures don't change between snapshots."""
     features = raw.withColumn("likes_uncapped", zero_fill(F.col("likes_sent")))
     return c.score_components(c.finish_features(features, rules, keep=["likes_uncapped", *keep]), rules)
 
 
+def with_measures(scored: DataFrame, measures: DataFrame, rules: CommunityRules) -> DataFrame:
+    """Rows of ``score_rows`` scored again with new values of ``MEASURES`` for the users in ``measures``."""
+    new = measures.select("user_id", *[F.col(name).alias(f"_new_{name}") for name in MEASURES])
+    value = {name: F.coalesce(f"_new_{name}", "likes_uncapped" if name == "likes_sent" else name) for name in MEASURES}
+    return score_rows(scored.join(new, "user_id", "left").withColumns(value).drop("likes_uncapped"), rules)
+
+
 def store_scores(tables: dict[str, DataFrame], path: str, day: dt.date, rules: CommunityRules = COMMUNITY_CORRECTED) -> StoredTable:
     """Score every user at the activity snapshot of ``day`` and store the result at ``path``."""
     stored = StoredTable(tables["posts"].sparkSession, path)
-    stored.replace(_scored(c.raw_user_features(tables, replace(rules, activity_snapshot=day)), rules), day.toordinal())
+    stored.replace(score_rows(c.raw_user_features(tables, replace(rules, activity_snapshot=day)), rules), day.toordinal())
     return stored
 
 
@@ -82,7 +89,7 @@ def update_scores(
     old = {name: f"old_{name}" for name in (*MEASURES, "score")}
     value = {name: F.col("likes_uncapped" if name == "likes_sent" else name) + F.col(f"{name}_growth") for name in MEASURES}
     grown = before.join(growth, "user_id").withColumns({new: F.col(name) for name, new in old.items()}).withColumns(value)
-    rescored = cut_lineage(_scored(grown.drop("likes_uncapped"), rules, keep=list(old.values())))
+    rescored = cut_lineage(score_rows(grown.drop("likes_uncapped"), rules, keep=list(old.values())))
     kept = before.join(growth, "user_id", "left_anti")
     stored.replace(kept.unionByName(rescored.select(*before.columns)), pair.new.toordinal())
     moved = F.array_compact(F.array(*[F.when(F.col(name) != F.col(old[name]), F.lit(name)) for name in MEASURES]))

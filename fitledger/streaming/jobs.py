@@ -16,15 +16,19 @@ warehouse folder in a fresh run folder and return the final view.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import hex_prefix_seconds, id_time, time_in
+from ..operators.measures import aggregate_sources
 from ..operators.sessions import stitch_buckets
-from ..rules import COMMUNITY_AS_WRITTEN, SETTLEMENT_AS_WRITTEN, CommunityRules, SettlementRules
-from ..sources import SCHEMAS, KeyedTable, Warehouse, new_run_folder, snapshot, table_path
+from ..rules import COMMUNITY_AS_WRITTEN, COMMUNITY_CORRECTED, SETTLEMENT_AS_WRITTEN, CommunityRules, SettlementRules
+from ..sources import SCHEMAS, KeyedTable, StoredTable, Warehouse, new_run_folder, snapshot, table_path
+from ..plans import community
+from ..plans.score_upkeep import MEASURES, score_rows, with_measures
 from ..plans.settlement import finished_sessions
 from ..sources.stored import read_if_present
 from ..sources.tables import read_checked
@@ -248,6 +252,58 @@ def current_reaction_sessions(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ community score
+
+ACTIVITY_TABLES = ("comments", "reactions", "post_honors", "reports", "verifications")
+
+
+def activity_updates(streams: Mapping[str, DataFrame], rules: CommunityRules = COMMUNITY_CORRECTED) -> DataFrame:
+    """Running measures of each user over all streamed tables, kept in one state."""
+    sources = [
+        community.comments_sent_source(streams["comments"], rules),
+        community.reactions_sent_source(streams["reactions"], rules),
+        community.honors_source(streams["post_honors"], rules),
+        community.punishment_source(streams["reports"], rules),
+        community.verification_source(streams["verifications"], rules),
+    ]
+    return aggregate_sources("user_id", sources)
+
+
+def start_live_scores(
+    tables: Mapping[str, DataFrame],
+    streams: Mapping[str, DataFrame],
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    rules: CommunityRules = COMMUNITY_CORRECTED,
+) -> StreamingQuery:
+    """Start keeping the community scores at ``table`` up to date with the streamed activity.
+
+    ``tables`` are read whole when the table is first made, which then holds every
+    scored user, with zeros.  Of their activity tables only the columns are used.  Each
+    batch brings its users' measures as totals so far, so one that is delivered again
+    changes nothing."""
+    spark = tables["posts"].sparkSession
+    silent = {name: tables[name] for name in ("posts", "user_levels", "post_tags")} | {name: tables[name].limit(0) for name in ACTIVITY_TABLES}
+    unnamed = {"user_name": F.lit(None).cast("string"), "level": F.lit(None).cast("int")}  # they may differ between rows of one key
+    first = community.raw_user_features(silent, rules).withColumns(unnamed).distinct()
+    StoredTable(spark, table).replace(score_rows(first, rules), -1)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        scores = StoredTable(batch.sparkSession, table)
+        if batch_id > scores.latest_version():
+            scores.replace(with_measures(scores.current(), batch, rules), batch_id)
+
+    writer = activity_updates(streams, rules).writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def current_live_scores(spark: SparkSession, table: str) -> DataFrame:
+    """Latest measures and score per user and number of followers."""
+    return StoredTable(spark, table).current().select("user_id", "followers", *MEASURES, "score")
+
+
 # ------------------------------------------------------------------ whole-folder runs
 
 
@@ -306,3 +362,10 @@ def run_reaction_sessions_stream(spark: SparkSession, data_dir: str) -> DataFram
         lambda t, c: start_reaction_sessions(stream_table(spark, data_dir, "reactions"), t, c),
     )
     return current_reaction_sessions(spark, table)
+
+
+def run_live_community_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community scores after all activity of the folder has streamed in."""
+    streams = {name: stream_table(spark, data_dir, name) for name in ACTIVITY_TABLES}
+    table = _run(spark, "live_scores", lambda t, c: start_live_scores(community.load_tables(spark, data_dir), streams, t, c))
+    return current_live_scores(spark, table)

@@ -159,3 +159,23 @@ def test_stream_rejects_mistyped_files(spark, scratch):
     bad.write.parquet(f"{scratch}/data/reactions")
     with pytest.raises(SchemaMismatch):
         jobs.stream_table(spark, f"{scratch}/data", "reactions")
+
+
+def test_live_scores_equal_the_report_across_restarts(spark, data_root, scratch):
+    source = str(data_root / "sf0.001")
+    tables = Warehouse(spark, source)
+    pieces = {name: _split(tables[name], 3) for name in jobs.ACTIVITY_TABLES}
+    table, checkpoint, root = f"{scratch}/table", f"{scratch}/checkpoint", f"{scratch}/data"
+    folders = set()
+    # The tables' rows arrive unevenly; the stream stops between arrivals and once finds nothing new.
+    for arriving in ({n: p[: i % 3 + 1] for i, (n, p) in enumerate(pieces.items())}, {n: p[i % 3 + 1 :] for i, (n, p) in enumerate(pieces.items())}, {}):
+        for name, new in arriving.items():
+            _arrive(new, f"{root}/{name}")
+        streams = {name: jobs.stream_table(spark, root, name, max_files_per_trigger=1) for name in pieces}
+        jobs.start_live_scores(tables, streams, table, checkpoint).awaitTermination()
+        folders |= {p.name for p in (scratch / "table" / "rows").iterdir()}
+        scores = jobs.current_live_scores(spark, table)
+        assert scores.count() == scores.select("user_id", "followers").distinct().count()
+    expected = community.run_community_score_corrected(spark, source).select(*scores.columns).distinct()
+    assert normalise(scores.collect()) == normalise(expected.collect())
+    assert len(folders) <= 4

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import warnings
+from collections import ChainMap
 from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -110,7 +111,7 @@ def _risk_frame(tables: dict[str, DataFrame], rules: CommunityRules, cutoff: dt.
 def features_before(tables: dict[str, DataFrame], rules: CommunityRules, cutoff: dt.date) -> DataFrame:
     """The features as they were on the day before ``cutoff``: no later activity, label or punishment."""
     tags = tables["post_tags"].where(F.col("tagged_ts") < F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
-    return _risk_frame(tables | {"post_tags": tags}, _history_rules(rules, cutoff), cutoff)
+    return _risk_frame(ChainMap({"post_tags": tags}, tables), _history_rules(rules, cutoff), cutoff)
 
 
 def punishment_risk_model(

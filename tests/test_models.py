@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitledger.plans import models
+from fitledger.plans.community import load_tables
 from fitledger.rules import COMMUNITY_AS_WRITTEN
 
 from .helpers import day, table, tables, ts
@@ -98,3 +99,20 @@ def test_punishment_risk_learns_from_labels_before_the_cutoff(spark):
     assert risk.keys() == set(users) and risk["u01"].prior_punishments == 1
     held_out = users[50:]
     assert min(risk[u].risk for u in held_out if u in labelled) > max(risk[u].risk for u in held_out if u not in labelled)
+
+
+def test_punishment_risk_reads_a_stored_warehouse(spark, scratch):
+    # two users made up for the test, one with a label from after the cutoff
+    rules, users = COMMUNITY_AS_WRITTEN, ["early", "late"]
+    made = tables(
+        spark,
+        posts=[{"post_id": f"p{u}", "author_id": u, "post_date": day("2019-01-10"), "unmark": 1, "state": 0} for u in users],
+        user_levels=[{"user_id": u, "followers": 5, "snapshot_date": rules.level_snapshot} for u in users],
+        post_tags=[{"entity_id": f"p{u}", "label_id": 37, "tagged_ts": ts(t)} for u, t in zip(users, ("2019-01-11", "2019-03-01"))],
+        reports=[{"user_id": "early", "decision": rules.punish_decision, "snapshot_date": rules.activity_snapshot, "created_ts": ts("2019-04-01")}],
+    )
+    for name, df in made.items():
+        df.write.parquet(str(scratch / name))
+    before = models.features_before(load_tables(spark, str(scratch)), rules, day("2019-02-26"))
+    assert {r.user_id: r.bad_labels for r in before.collect()} == {"early": 1, "late": 0}
+    assert {r.user_id for r in models.run_punishment_risk_model(spark, str(scratch)).collect()} == set(users)

@@ -1,23 +1,21 @@
-"""Near-duplicate vectors by an exact range join in metric space.
-
-Unit vectors with a cosine of at least ``c`` lie within a distance of
-``sqrt(2 - 2c)``.  Pivot vectors divide each label's vectors into cells of the
-nearest pivot.  A vector is also copied into every other cell that could hold one
-within that distance: by the triangle inequality, one whose pivot is not farther
-than its own by twice the distance, and not farther than the cell's radius by
-once.  Each cell is then joined by itself, in blocks of bounded size, and finds all
-links of the vectors at home there.
+"""Near-duplicate vectors by exact comparison of all vectors of a label.
+
+Equal vectors are compared as one.  Those of a label are dealt to parts of bounded
+size, and each pair of parts is compared by a task of its own as a product of two
+matrices.  A vector is thus sent once for each part of its label, which is once for
+labels that fit in a part, however the vectors lie.  A task returns a row for each
+vector with links, not for each link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.graph import edge_components, split_join
 from ..sources.sinks import cut_lineage
@@ -25,12 +23,10 @@ from ..sources.sinks import cut_lineage
 
 @dataclass(frozen=True)
 class VectorRules:
-    """Least cosine of a link; one pivot for so many vectors, at most so many for a label; vectors in a block."""
+    """Least cosine of a link; vector components in a part."""
 
     cosine: float = 0.93
-    vectors_per_pivot: int = 2000
-    most_pivots: int = 256
-    block_vectors: int = 2000
+    part_components: int = 1 << 22
 
 
 def usable(vector: str) -> str:
@@ -49,37 +45,40 @@ def near_duplicate_vectors(
     that vector.  Equal vectors are joined as one and counted as many.  Rows
     without a label or a usable vector are linked with nothing.  Vectors of
     different lengths are never linked.  Ids must be unique."""
-    rows = vectors.select(
-        F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<double>").alias("v")
-    )
+    vector = F.col(vector_col)
+    if vectors.schema[vector_col].dataType != T.ArrayType(T.FloatType()):
+        vector = vector.cast("array<double>")
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"), vector.alias("v"))
     rows = rows.withColumn("v", F.when(F.expr(usable("v")) & F.col("label").isNotNull() & F.col("id").isNotNull(), F.col("v")))
     # Lengths are part of the label, so that a label's vectors always fit together.
-    rows = cut_lineage(rows.withColumn("label", F.when(F.col("v").isNotNull(), F.concat_ws(":", F.size("v"), "label"))))
-    distinct = rows.where("v IS NOT NULL").groupBy("label", "v").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"))
+    rows = rows.withColumn("label", F.concat_ws(":", F.size("v"), "label"))
+    # Joining by a digest spares sending every vector again.
+    rows = rows.withColumn("key", F.when(F.col("v").isNotNull(), F.unhex(F.sha2(F.concat_ws(":", "label", F.col("v").cast("string")), 256))))
+    distinct = rows.where("key IS NOT NULL").groupBy("key").agg(
+        F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.any_value("label").alias("label"), F.any_value("v").alias("v")
+    )
     distinct = cut_lineage(distinct)
-    placed = cut_lineage(distinct.mapInArrow(_placer(_pivots(distinct, rules), rules), "label string, v array<double>, rep long, copies long, cell int, home boolean"))
-    joined = cut_lineage(_blocks(placed, rules).groupBy("label", "cell", "a", "b").applyInArrow(_joiner(rules), "rep long, links long, root long"))
+    joined = cut_lineage(_pairs_of_parts(distinct, rules).groupBy("label", "a", "b").applyInArrow(_joiner(rules), "rep long, links long, root long"))
     links = joined.groupBy("rep").agg(F.sum("links").alias("links"))
     components = edge_components(joined.where("rep != root"), "rep", "root").withColumnRenamed("node", "rep")
-    found = distinct.join(links, "rep", "left").join(components, "rep", "left")
-    found = found.select(F.struct("label", "v").alias("key"), (F.col("links") - 1).alias("links"), F.coalesce("component_id", "rep").alias("component_id"))
-    keyed = rows.select("id", F.when(F.col("v").isNotNull(), F.struct("label", "v")).alias("key"))
-    result = split_join(keyed, found, "key", "left")
+    found = distinct.select("key", "rep", "copies").join(links, "rep", "left").join(components, "rep", "left")
+    found = found.select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component_id", "rep").alias("component_id"))
+    result = split_join(rows.select("id", "key"), found, "key", "left")
     component = F.coalesce("component_id", "id")
     return result.select(
         F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
     )
 
 
-def _pivots(distinct: DataFrame, rules: VectorRules) -> dict[str, np.ndarray]:
-    """Unit pivots of each label, those with the least hashes; their number is bounded."""
-    sizes = {r["label"]: r["count"] for r in distinct.groupBy("label").count().collect()}
-    pivots = {}
-    for label, size in sizes.items():
-        wanted = min(rules.most_pivots, -(-size // rules.vectors_per_pivot))
-        chosen = distinct.where(F.col("label") == label).orderBy(F.xxhash64("rep"), "rep").limit(wanted).select("v").collect()
-        pivots[label] = _unit(np.array([r["v"] for r in chosen]))
-    return pivots
+def _pairs_of_parts(distinct: DataFrame, rules: VectorRules) -> DataFrame:
+    """Vectors dealt to the pairs (a, b) of their label's parts, a <= b, that hold their own part."""
+    parts = distinct.groupBy("label").agg(F.ceil(F.sum(F.size("v")) / rules.part_components).cast("int").alias("parts"))
+    rows = split_join(distinct.select("label", "rep", "copies", "v"), parts, "label")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rows = rows.select("label", "rep", "copies", "v", "part", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+    # The work grows with the square of the rows, so small partitions must not be merged.
+    return rows.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "label", "a", "b")
 
 
 def _unit(v: np.ndarray) -> np.ndarray:
@@ -92,64 +91,48 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _placer(pivots: dict[str, np.ndarray], rules: VectorRules):
-    reach = float(np.sqrt(2 - 2 * rules.cosine)) + 1e-9
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels = np.array(batch["label"].to_pylist(), dtype=object)
-            for label in sorted(set(labels)):
-                rows = batch.take(pa.array(np.flatnonzero(labels == label)))
-                own = pivots[label]
-                distance = np.sqrt(np.maximum(0, 2 - 2 * _unit(_matrix(rows["v"])) @ own.T))
-                nearest = distance.argmin(axis=1)
-                near, cell = np.nonzero(distance <= distance.min(axis=1, keepdims=True) + 2 * reach)
-                copied = rows.take(pa.array(near))
-                yield pa.RecordBatch.from_arrays(
-                    [*copied.columns, pa.array(cell.astype(np.int32)), pa.array(cell == nearest[near])], names=[*copied.schema.names, "cell", "home"]
-                )
-
-    return place
-
-
-def _blocks(placed: DataFrame, rules: VectorRules) -> DataFrame:
-    """Rows dealt to blocks (a, b) of a cell: vectors at home in part a meet all vectors of part b."""
-    sizes = placed.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / rules.block_vectors).cast("int").alias("parts"))
-    sizes = sizes.select(F.struct("label", "cell").alias("at"), "parts")
-    rows = split_join(placed.withColumn("at", F.struct("label", "cell")), sizes, "at").withColumn("part", F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
-    columns = ["label", "cell", "rep", "copies", "v"]
-    asking = rows.where("home").select(*columns, F.col("part").alias("a"), F.explode(every).alias("b"), F.lit(True).alias("asks"))
-    return asking.unionByName(rows.select(*columns, F.explode(every).alias("a"), F.col("part").alias("b"), F.lit(False).alias("asks")))
-
-
-def _joiner(rules: VectorRules):
+def _joiner(rules: VectorRules, tile: tuple[int, int] = (1024, 2048)):
     def join(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        rep, copies, v = table["rep"].to_numpy(), table["copies"].to_numpy(), _unit(_matrix(table["v"]))
-        home, other = rep[asks], rep[~asks]
-        linked = v[asks] @ v[~asks].T >= rules.cosine
-        linked |= home[:, None] == other[None, :]
-        links = linked @ copies[~asks]
-        # Every vector points to one of its connected group, so the rows stay as many as the vectors.
-        roots, reached = np.full(len(home), -1), np.full(len(other), -1)
-        for i in range(len(home)):
-            fresh = np.array([i]) if roots[i] < 0 else np.zeros(0, dtype=int)
-            while len(fresh):
-                roots[fresh] = home[i]
-                found = np.flatnonzero(linked[fresh].any(axis=0) & (reached < 0))
-                reached[found] = home[i]
-                fresh = np.flatnonzero(linked[:, found].any(axis=1) & (roots < 0))
-        also = reached >= 0
-        return pa.table({
-            "rep": np.concatenate([home, other[also]]),
-            "links": np.concatenate([links, np.zeros(int(also.sum()), dtype=np.int64)]),
-            "root": np.concatenate([roots, reached[also]]),
-        })
+        rep, copies, part = (table[c].to_numpy() for c in ("rep", "copies", "part"))
+        v = _unit(_matrix(table["v"]).astype(np.float64))
+        rough = v.astype(np.float32)
+        margin = (v.shape[1] + 8) * 2.0**-22  # more than the error of a product in single precision
+        left, right = np.flatnonzero(part == table["a"][0].as_py()), np.flatnonzero(part == table["b"][0].as_py())
+        same = table["a"][0] == table["b"][0]
+        links, root = np.zeros(len(rep)), np.arange(len(rep))
+        for start in range(0, len(left), tile[0]):
+            own = left[start : start + tile[0]]
+            for first in range(start if same else 0, len(right), tile[1]):
+                other = right[first : first + tile[1]]
+                near = (rough[own] @ rough[other].T).ravel()
+                found = np.flatnonzero(near >= rules.cosine - margin)
+                if (near[found] < rules.cosine + margin).any():
+                    found = np.flatnonzero(v[own] @ v[other].T >= rules.cosine)
+                i, j = own[found // len(other)], other[found % len(other)]
+                if same:
+                    i, j = i[i < j], j[i < j]
+                if len(i):
+                    links += np.bincount(i, copies[j], len(rep)) + np.bincount(j, copies[i], len(rep))
+                    root = _connected(root, i, j)
+        linked = links > 0
+        return pa.table({"rep": rep[linked], "links": links[linked].astype(np.int64), "root": rep[root[linked]]})
 
     return join
 
 
+def _connected(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``root``, which names one member of each group, after connecting the groups of each ``i`` and ``j``."""
+    while True:
+        a, b = root[i], root[j]
+        apart = a != b
+        if not apart.any():
+            return root
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        root[np.maximum(a, b)] = np.minimum(a, b)
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def run_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings with the same label, from a cosine of 0.93."""
     return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))

@@ -15,7 +15,7 @@ import numpy as np
 from fitledger.llm.near_duplicates import run_near_duplicates
 from fitledger.llm.private_data import run_private_data
 from fitledger.llm.quality import run_quality
-from fitledger.llm.vector_duplicates import run_near_duplicate_vectors
+from fitledger.llm.vector_duplicates import VectorRules, _pairs_of_parts, near_duplicate_vectors, run_near_duplicate_vectors
 from fitledger.llm.vector_search import run_vector_search
 
 
@@ -80,6 +80,18 @@ def test_vector_groups(spark, scratch):
     assert len(links) > 100 and sorted(map(tuple, got)) == expected
 
 
+def test_vectors_are_sent_once_for_each_part_of_their_label(spark):
+    v = np.random.default_rng(8).normal(size=(3000, 8))
+    v[1500:1700] = v[:200] + 0.05
+    rows = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
+    distinct = rows.selectExpr("label", "vec_id AS rep", "1L AS copies", "embedding AS v")
+    small = VectorRules(part_components=8000)
+    assert _pairs_of_parts(distinct, VectorRules()).count() == 3000 and _pairs_of_parts(distinct, small).count() == 3 * 3000
+    whole, cut = (sorted(map(tuple, near_duplicate_vectors(rows, rules).collect())) for rules in (VectorRules(), small))
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    assert whole == cut and [n for _, n, _, _ in whole] == ((unit @ unit.T >= 0.93).sum(axis=1) - 1).tolist()
+
+
 def test_nearest_of_every_twentieth_vector(spark, scratch):
     v = vectors(4, 600, 16)
     rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(1000, None), (1020, [0.0] * 16), (1040, [float("nan")] * 16)]

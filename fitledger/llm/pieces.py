@@ -19,6 +19,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -41,6 +42,9 @@ class PieceCoder:
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         self.piece_of = {i: model.id_to_piece(i) for i in ids if i not in special and i not in self.bytes_of}
         self.id_of = {p: i for i, p in self.piece_of.items()}
+        # The UTF-8 bytes of every id, and none for all other numbers.
+        spelled = [self.bytes_of.get(i) or self.piece_of.get(i, "").encode() for i in ids]
+        self.spelled = pa.array([*spelled, b""], pa.large_binary())
         self.score_of = {p: model.get_score(i) for p, i in self.id_of.items()}
         self.borders: dict[int, bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
@@ -118,13 +122,14 @@ class PieceCoder:
             ids += own
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that form no character are replaced."""
-        if self.bytes_of.keys().isdisjoint(ids):
-            text = "".join([self.piece_of.get(i, "") for i in ids])
-        else:
-            text = b"".join([self.bytes_of.get(i) or self.piece_of.get(i, "").encode() for i in ids]).decode(errors="replace")
-        return text.replace(SPACE, " ").removeprefix(" ")
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids; bytes that form no character are replaced, ids without a piece are left out."""
+        ids = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
+        known = (ids >= 0) & (ids < len(self.spelled) - 1)
+        spelled = self.spelled.take(pa.array(np.where(known, ids, len(self.spelled) - 1)))
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), spelled), pa.scalar(b"", pa.large_binary()))
+        return pa.array([t.as_py().decode(errors="replace").replace(SPACE, " ").removeprefix(" ") for t in joined], pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -162,14 +167,14 @@ def decode_texts(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids"
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model_file)
         for batch in batches:
-            texts = pa.array([coder.decode(ids.as_py() or []) for ids in batch.column(place)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, coder.decode(batch.column(place))], names=[*batch.schema.names, text_col])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField(text_col, T.StringType())]))
 
 
 def run_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The piece ids of every document."""
+    """The piece ids of every document, and the SHA-256 digest of the text decoded from them."""
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return encode_texts(documents, model_file).selectExpr("doc_id", "size(piece_ids) AS n_pieces", "piece_ids")
+    encoded = encode_texts(documents, model_file).select("doc_id", "piece_ids")
+    return decode_texts(encoded, model_file).selectExpr("doc_id", "size(piece_ids) AS n_pieces", "piece_ids", "sha2(decoded, 256) AS decoded_sha256")

@@ -13,6 +13,7 @@ from zlib import crc32
 import numpy as np
 
 from fitledger.llm.near_duplicates import run_near_duplicates
+from fitledger.llm.pieces import run_pieces
 from fitledger.llm.private_data import run_private_data
 from fitledger.llm.quality import run_quality
 from fitledger.llm.vector_duplicates import VectorRules, _pairs_of_parts, near_duplicate_vectors, run_near_duplicate_vectors
@@ -163,3 +164,10 @@ def test_quality_of_held_out_documents(spark, scratch):
     assert sum(pairs) > 0.95 * len(pairs)
     turned = scored({i: 1 - q if rows[i].held_out else q for i, q in labels.items()})  # held-out labels have no say
     assert all(abs(turned[i].score - rows[i].score) < 1e-9 for i in rows)
+
+
+def test_pieces_are_decoded_to_the_texts(spark, scratch):
+    texts = [None, "", " two  spaces ", "é 😀 \u0007 tab\t", "plain words\nand lines"]
+    rows = run_pieces(spark, store(spark, scratch, "documents", list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.decoded_sha256 for r in rows} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
+    assert all(r.n_pieces == len(r.piece_ids) for r in rows)

@@ -9,7 +9,7 @@ Every source is first reduced to one row per (user, day) in a single
 union-and-aggregate, then to one row per (user, week bucket).  A 365-day year
 is 52 whole week buckets plus the week-end day of the bucket before them, so
 each week-end's year sums are a window over the user's buckets plus that one
-edge day.  A user holds at most one row per week of the covered span, so the
+edge day.  A user holds at most two rows per week of the covered span, so the
 per-user window is bounded by the calendar, not by the data volume.  Users get
 one row per week from a generated sequence, so weeks without activity still
 carry the inactivity penalty; no cross join is used.
@@ -151,11 +151,10 @@ def community_score_history(
     )
     spine_rows = population.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("b"),
                                    F.lit(1).alias("_spine"))
-    per_bucket = bucket_rows.unionByName(spine_rows, allowMissingColumns=True).groupBy("user_id", "b").agg(
-        *[F.sum(f"t_{c}").alias(f"t_{c}") for c in measures],
-        *[F.sum(f"e_{c}").alias(f"e_{c}") for c in measures],
-        F.max("_spine").alias("_spine"),
-    )
+    # Weeks without activity join after the sums, so that no task sums up rows for every user and week.
+    per_bucket = bucket_rows.groupBy("user_id", "b").agg(
+        *[F.sum(f"{kind}_{c}").alias(f"{kind}_{c}") for kind in "te" for c in measures]
+    ).unionByName(spine_rows, allowMissingColumns=True)
     ordered = Window.partitionBy("user_id").orderBy("b")
     year = ordered.rangeBetween(0, weeks_per_year - 1)
     edge = ordered.rangeBetween(weeks_per_year, weeks_per_year)
@@ -172,7 +171,7 @@ def community_score_history(
         "user_id",
         F.col("b").alias("k"),
         "_spine",
-        F.coalesce(F.col("t_d_posts"), F.lit(0)).alias("week_posts"),
+        F.coalesce(F.sum("t_d_posts").over(ordered.rangeBetween(0, 0)), F.lit(0)).alias("week_posts"),
         *[in_year(c).cast("long").alias(out) for c, out in names.items()],
     ).where(F.col("_spine") == 1)
     punishments = (

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from fitledger.catalog import REPORTS
-from fitledger.plans import community, settlement
+from fitledger.plans import community, history, settlement
 
 BATCH_REPORTS = [name for name in REPORTS if not name.endswith("_stream") and name not in {
     "user_engagement_clusters", "punishment_risk_model", "absence_risk_model", "author_influence_rank",
@@ -53,6 +53,19 @@ def test_feature_table_aggregates_all_measures_once(spark, data_root):
     assert text.count("Aggregate [") == 3
 
 
+def test_weeks_of_the_score_history_are_not_aggregated(spark, data_root):
+    text = history.run_community_score_history(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    above: list[tuple[int, str]] = []
+    for line in text.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line.strip(" :+-").split(" ")[0])]
+        if "explode(" in line and line.strip(" :+-").startswith("Generate"):
+            nodes = [node for _, node in above]
+            assert "Aggregate" not in nodes[len(nodes) - nodes[::-1].index("Window") : -1]
+            return
+    raise AssertionError("no weeks are generated")
+
+
 def test_snapshot_partitions_are_pruned(spark, data_root, scratch):
     source = str(data_root / "sf0.001")
     partitioned = scratch / "warehouse"

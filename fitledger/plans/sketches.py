@@ -72,9 +72,11 @@ def score_quantile_ranges(summaries: DataFrame, accuracy: SketchAccuracy = Sketc
     """Approximate quantiles of the pooled scores of every range of weeks, from the weeks' summaries alone.
 
     The rows are as few as the pairs of weeks, whatever the number of users."""
-    first, last = summaries.select(F.col("week_end").alias("first_week")), summaries.select(F.col("week_end").alias("last_week"))
-    ranges = first.join(last, F.col("first_week") <= F.col("last_week"))
-    pooled = ranges.join(summaries, F.col("week_end").between(F.col("first_week"), F.col("last_week")))
+    weeks = summaries.agg(F.collect_set("week_end").alias("weeks"))
+    ranges = weeks.select("weeks", F.explode("weeks").alias("first_week"))
+    ranges = ranges.select("*", F.explode(F.filter("weeks", lambda w: w >= F.col("first_week"))).alias("last_week"))
+    covered = F.filter("weeks", lambda w: w.between(F.col("first_week"), F.col("last_week")))
+    pooled = ranges.select("first_week", "last_week", F.explode(covered).alias("week_end")).join(summaries, "week_end")
     pooled = pooled.groupBy("first_week", "last_week").agg(F.kll_merge_agg_double("summary", F.lit(accuracy.score_summary_k)).alias("summary"))
     qs = F.array(*[F.lit(q) for q in accuracy.quantiles])
     found = F.explode(F.arrays_zip(qs.alias("q"), F.kll_sketch_get_quantile_double("summary", qs).alias("score")))

@@ -87,7 +87,9 @@ def pagerank(
     Each node keeps ``(1 - damping) / N`` plus ``damping`` times the rank flowing
     in along its in-edges (source rank times edge weight over the source's total
     out-weight) and an equal share of the rank of nodes without out-edges.
-    Iterates until the L1 change falls below ``tolerance``."""
+    Iterates until the L1 change falls below ``tolerance``.  The edges stay
+    partitioned by source over all iterations, and ranks are shuffled to them, never
+    broadcast: that would pass all ranks through the driver each time."""
     e = edges.groupBy(src, dst).agg(F.sum(weight).alias("_w"))
     out_weight = e.groupBy(src).agg(F.sum("_w").alias("_out"))
     transitions = cut_lineage(
@@ -101,14 +103,16 @@ def pagerank(
         return nodes.select(F.col("node"), F.lit(0.0).alias("rank"))
     ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    tasks = transitions.sparkSession.sparkContext.defaultParallelism
+    transitions = transitions.repartition(tasks, "_src").sortWithinPartitions("_src").persist()
     for _ in range(max_iterations):
         inflow = (
-            transitions.join(ranks.select(F.col("node").alias("_src"), "rank"), "_src")
+            transitions.join(ranks.select(F.col("node").alias("_src"), "rank").hint("merge"), "_src")
             .groupBy(F.col("_dst").alias("node"))
             .agg(F.sum(F.col("_p") * F.col("rank")).alias("_in"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        updated = ranks.join(inflow, "node", "left").select(
+        updated = ranks.join(inflow.hint("merge"), "node", "left").select(
             "node", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
@@ -121,5 +125,7 @@ def pagerank(
         if change < tolerance:
             break
     else:
+        transitions.unpersist()
         raise RuntimeError(f"ranks did not converge in {max_iterations} iterations")
+    transitions.unpersist()
     return ranks.select("node", "rank")

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fitledger.operators import graph
+from fitledger.sources import cut_lineage
 from fitledger.operators.graph import connected_components, pagerank
 from fitledger.operators.topk import top_k_per_group
 from fitledger.plans import community, sketches
@@ -125,3 +127,18 @@ def test_ranks_that_do_not_converge_are_an_error(spark):
     edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 1), ("a", "c", 1)], "src string, dst string, weight long")
     with pytest.raises(RuntimeError, match="converge"):
         pagerank(edges, max_iterations=2)
+
+
+def test_ranks_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def stored(df):
+        if "_old" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(graph, "cut_lineage", stored)
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("c", "d", 1)], "src string, dst string, weight long")
+    ranks = {r.node: r.rank for r in graph.pagerank(edges, tolerance=1e-3).collect()}
+    assert ranks.keys() == set("abcd") and abs(sum(ranks.values()) - 1) < 1e-9
+    assert plans and not [p for p in plans if "Broadcast" in p]

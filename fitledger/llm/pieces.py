@@ -23,29 +23,45 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .words import text_slices
+from .words import list_slices, text_slices
 
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 
 
-class PieceCoder:
-    """Encoder and decoder of one vocabulary file; words seen before are remembered, up to ``remembered``."""
+class PieceDecoder:
+    """The pieces of one vocabulary file and the texts that they spell."""
 
-    def __init__(self, model_file: str, remembered: int = 500_000):
+    def __init__(self, model_file: str):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.vocab_size())
         self.bytes_of = {i: bytes([int(model.id_to_piece(i)[3:5], 16)]) for i in ids if model.is_byte(i)}
-        self.byte_ids = {b[0]: i for i, b in self.bytes_of.items()}
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         self.piece_of = {i: model.id_to_piece(i) for i in ids if i not in special and i not in self.bytes_of}
-        self.id_of = {p: i for i, p in self.piece_of.items()}
+        self.score_of = {p: model.get_score(i) for i, p in self.piece_of.items()}
         # The UTF-8 bytes of every id, and none for all other numbers.
         spelled = [self.bytes_of.get(i) or self.piece_of.get(i, "").encode() for i in ids]
         self.spelled = pa.array([*spelled, b""], pa.large_binary())
-        self.score_of = {p: model.get_score(i) for p, i in self.id_of.items()}
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids; bytes that form no character are replaced, ids without a piece are left out."""
+        ids = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
+        known = (ids >= 0) & (ids < len(self.spelled) - 1)
+        spelled = self.spelled.take(pa.array(np.where(known, ids, len(self.spelled) - 1)))
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), spelled), pa.scalar(b"", pa.large_binary()))
+        return pa.array([t.as_py().decode(errors="replace").replace(SPACE, " ").removeprefix(" ") for t in joined], pa.string())
+
+
+class PieceCoder(PieceDecoder):
+    """Encoder and decoder of one vocabulary file; words seen before are remembered, up to ``remembered``."""
+
+    def __init__(self, model_file: str, remembered: int = 500_000):
+        super().__init__(model_file)
+        self.byte_ids = {b[0]: i for i, b in self.bytes_of.items()}
+        self.id_of = {p: i for i, p in self.piece_of.items()}
         self.borders: dict[int, bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
         self.remembered = remembered
@@ -122,15 +138,6 @@ class PieceCoder:
             ids += own
         return ids
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        """The text of each list of ids; bytes that form no character are replaced, ids without a piece are left out."""
-        ids = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
-        known = (ids >= 0) & (ids < len(self.spelled) - 1)
-        spelled = self.spelled.take(pa.array(np.where(known, ids, len(self.spelled) - 1)))
-        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), spelled), pa.scalar(b"", pa.large_binary()))
-        return pa.array([t.as_py().decode(errors="replace").replace(SPACE, " ").removeprefix(" ") for t in joined], pa.string())
-
 
 @lru_cache(maxsize=1)
 def _coder(model_file: str) -> PieceCoder:
@@ -138,6 +145,12 @@ def _coder(model_file: str) -> PieceCoder:
     return PieceCoder(model_file)
 
 
+@lru_cache(maxsize=1)
+def _decoder(model_file: str) -> PieceDecoder:
+    """What decoding needs, without the encoder's automaton and remembered words."""
+    return PieceDecoder(model_file)
+
+
 def encode_texts(documents: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """``documents`` with the piece ids of whole texts; a null or empty text has no ids.
 
@@ -160,14 +173,19 @@ def encode_texts(documents: DataFrame, model_file: str, text_col: str = "text",
 
 
 def decode_texts(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
-    """``encoded`` with the texts of its piece ids; null ids give an empty text."""
+    """``encoded`` with the texts of its piece ids; null ids give an empty text.
+
+    Rows are decoded a few at a time, as all ids of a batch spelled out at once would
+    take many times the batch's memory."""
     encoded = encoded.drop(text_col)
     place = encoded.columns.index(ids_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(model_file)
+        decoder = _decoder(model_file)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, coder.decode(batch.column(place))], names=[*batch.schema.names, text_col])
+            for start, lists in list_slices(batch.column(place)):
+                rows = batch.slice(start, len(lists))
+                yield pa.RecordBatch.from_arrays([*rows.columns, decoder.decode(lists)], names=[*batch.schema.names, text_col])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField(text_col, T.StringType())]))
 

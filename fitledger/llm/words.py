@@ -64,11 +64,20 @@ def _make_powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def text_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text column into runs of rows of at most ``max_bytes`` (a longer text comes alone), with their first row."""
-    sizes = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))])
+    return _slices(texts, pc.binary_length(texts), max_bytes)
+
+
+def list_slices(lists: pa.Array, max_values: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a column of lists into runs of rows of at most ``max_values`` values (a longer list comes alone), with their first row."""
+    return _slices(lists, pc.list_value_length(lists), max_values)
+
+
+def _slices(column: pa.Array, lengths: pa.Array, most: int) -> Iterator[tuple[int, pa.Array]]:
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)])
     start = 0
-    while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(sizes, sizes[start] + max_bytes, "right")) - 1)
-        yield start, texts.slice(start, stop - start)
+    while start < len(column):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
+        yield start, column.slice(start, stop - start)
         start = stop
 
 

@@ -7,12 +7,13 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fitledger.llm.language_model import score_texts
 from fitledger.llm.near_duplicates import near_duplicates
 from fitledger.llm.packing import first_fit_decreasing, pack_documents, training_sequences
-from fitledger.llm.pieces import decode_texts, encode_texts
+from fitledger.llm.pieces import PieceCoder, decode_texts, encode_texts
 from fitledger.llm.private_data import find_private_data, fit_private_data
 from fitledger.llm.quality import fit_quality, score_quality
 from fitledger.llm.repeated_lines import remove_repeated_lines
@@ -94,6 +95,20 @@ def test_pieces_equal_the_vocabularys_own_and_decode(odd):
         assert r.piece_ids == model.encode(r.text or "") and r.decoded == (r.text or "")
 
 
+def test_ids_are_decoded_a_few_rows_at_a_time(spark, monkeypatch):
+    # one batch made up for the test: 2.4 million ids
+    coded = spark.createDataFrame([], "doc_id int, piece_ids array<int>")
+    monkeypatch.setattr(type(coded), "mapInArrow", lambda _, decode, schema: decode)
+    decode = decode_texts(coded, tokenizer("piece_bpe_32k.model"))
+    ids = PieceCoder(tokenizer("piece_bpe_32k.model")).encode(" ".join(["word"] * 1200))
+    rows = 2_400_000 // len(ids)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(rows), pa.int32()), pa.array([ids] * rows, pa.list_(pa.int32()))], names=coded.columns)
+    parts = list(decode(iter([batch])))
+    assert len(parts) == 3 and all(len(p.column(1).flatten()) <= 1 << 20 for p in parts)
+    table = pa.Table.from_batches(parts)
+    assert table["doc_id"].to_pylist() == list(range(rows)) and set(table["decoded"].to_pylist()) == {" ".join(["word"] * 1200)}
+
+
 def test_later_windows_are_removed(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny"), (3, "b\nc"), (4, None), (5, "")]
     got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

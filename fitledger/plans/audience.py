@@ -169,9 +169,9 @@ def inactive_author_forecast(
     everyone = Window.partitionBy(F.lit(0))  # a row for each step of the two scales
     overall = F.sum("paused").over(everyone) / F.sum("seen").over(everyone)
     alike = past.select("habit", "pause", ((F.col("paused") + prior * overall) / (F.col("seen") + prior)).alias("own"))
-    usual = past.agg((F.sum("paused") / F.sum("seen")).alias("usual"))
-    now = rows.where("at = 0").join(F.broadcast(alike), ["habit", "pause"], "left").crossJoin(F.broadcast(usual))  # one row
-    return now.select("author_id", F.coalesce("own", "usual", F.lit(0.5)).alias("risk"), "inactive")
+    usual = past.agg(F.sum("paused") / F.sum("seen")).scalar()
+    now = rows.where("at = 0").join(F.broadcast(alike), ["habit", "pause"], "left")
+    return now.select("author_id", F.coalesce("own", usual, F.lit(0.5)).alias("risk"), "inactive")
 
 
 def rolling_active_users(comments: DataFrame, reactions: DataFrame, rules: CommunityRules = COMMUNITY_AS_WRITTEN) -> DataFrame:

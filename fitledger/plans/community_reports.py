@@ -57,8 +57,8 @@ def level_reassignment(scores: DataFrame) -> DataFrame:
     by_score = sorted_numbers(users, [F.asc("score"), F.asc("user_id")], "place")
     by_level = sorted_numbers(users.select("user_id", "old_level"), [F.asc("old_level"), F.asc("user_id")], "place")
     placed = by_score.join(by_level.select("place", F.col("old_level").alias("new_level")), "place")
-    total = users.agg(F.count(F.lit(1)).alias("total"))
-    return placed.crossJoin(F.broadcast(total)).select("user_id", "score", F.expr("total - place + 1").alias("rank"), "old_level", "new_level")
+    total = users.agg(F.count(F.lit(1))).scalar()
+    return placed.select("user_id", "score", (total - F.col("place") + 1).alias("rank"), "old_level", "new_level")
 
 
 def score_by_level(scores: DataFrame) -> DataFrame:

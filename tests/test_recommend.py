@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from fitledger.operators.numbering import dense_numbers
-from fitledger.plans.recommend import RecommendRules, author_recommendations, run_author_recommendations
+from fitledger.plans.recommend import RecommendRules, author_recommendations, best_products, run_author_recommendations
 
 SCHEMA = "user_id string, author_id string, posts long"
 
@@ -40,6 +43,27 @@ def test_a_user_who_knows_almost_everyone_still_gets_the_rest(spark):
     assert "a1" not in {r.author_id for r in rows if r.user_id == "a1"}
 
 
+def test_best_products_equal_comparing_all():
+    # vectors made up for the test; many are short, so that most users are done early
+    draw = np.random.default_rng(3)
+    tastes = draw.normal(size=(1500, 6)).astype("float32")
+    authors = (draw.normal(size=(7000, 6)) * draw.pareto(2, size=(7000, 1))).astype("float32")
+    products = tastes @ authors.T
+    known = [np.argsort(-p)[: i % 30].tolist() for i, p in enumerate(products)]
+    known[1] = None
+    known[2] = list(range(6997))
+    lists = pa.array(known, pa.list_(pa.int32()))
+    asked = pa.table({"user": pa.array(range(1500), pa.int32()), "features": list(tastes), "known": lists})
+    offered = pa.table({"author": pa.array(range(7000), pa.int32()), "features": list(authors)})
+    got = {}
+    for r in best_products(asked, offered, 5).to_pylist():
+        got.setdefault(r["user"], set()).add(r["author"])
+    for user, own in enumerate(known):
+        products[user, own or []] = -np.inf
+    assert got.pop(2) == {6997, 6998, 6999}
+    assert got == {u: set(np.argsort(-p)[:5].tolist()) for u, p in enumerate(products) if u != 2}
+
+
 def test_no_engagement(spark):
     assert author_recommendations(spark.createDataFrame([], SCHEMA)).count() == 0
 

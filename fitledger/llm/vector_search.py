@@ -79,9 +79,9 @@ def _level(v: np.ndarray) -> np.ndarray:
     return np.concatenate([v, np.sqrt(squares.max() - squares)[:, None]], axis=1).astype(np.float32)
 
 
-def _distances(points: np.ndarray, ids: np.ndarray, to: np.ndarray) -> np.ndarray:
-    difference = points[ids] - to[:, None, :]
-    return np.einsum("bkd,bkd->bk", difference, difference)
+def _squares(differences: np.ndarray) -> np.ndarray:
+    """Squared lengths of vectors on the last axis."""
+    return np.einsum("...d,...d->...", differences, differences)
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +93,7 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
     met = np.zeros((len(queries), len(points) + 1), dtype=bool)  # the last column is for missing edges
     best = np.full((len(queries), width), start)
     distance = np.full((len(queries), width), np.inf, dtype=np.float32)
-    distance[:, 0] = _distances(points, best[:, :1], queries)[:, 0]
+    distance[:, 0] = _squares(points[start] - queries)
     followed = np.zeros((len(queries), width), dtype=bool)
     met[:, start] = True
     while len(rows):
@@ -105,8 +105,11 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
         followed[rows, nearest] = True
         ahead = edges[best[rows, nearest]]
         fresh = (ahead >= 0) & ~met[rows[:, None], ahead]
-        met[rows[:, None], ahead] |= fresh
-        reached = np.where(fresh, _distances(points, ahead, queries[rows]), np.inf)
+        query, column = np.nonzero(fresh)
+        point = ahead[query, column]
+        met[rows[query], point] = True
+        reached = np.full(fresh.shape, np.inf, dtype=np.float32)
+        reached[query, column] = _squares(points[point] - queries[rows[query]])
         all_distance = np.concatenate([distance[rows], reached], axis=1)
         keep = np.argsort(all_distance, axis=1, kind="stable")[:, :width]
         distance[rows] = np.take_along_axis(all_distance, keep, axis=1)
@@ -115,13 +118,19 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
     return best, distance
 
 
-def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, count: int, relaxation: float) -> np.ndarray:
+def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, count: int, relaxation: float, pruned: int = 0) -> np.ndarray:
     """Up to ``count`` diverse neighbours for each owner among its candidates (-1: none).
 
     The nearest candidate is kept again and again, and those that it is nearer to
-    than the owner is, by the relaxation, are dropped."""
-    distance = np.where(candidates >= 0, _distances(points, candidates, points[owners]), np.inf)
+    than the owner is, by the relaxation, are dropped.  The first ``pruned``
+    candidates are what an earlier pruning kept for the same owner, so none of them
+    drops another, and they are only compared with the rest."""
+    vectors = points[candidates]
+    distance = np.where(candidates >= 0, _squares(vectors - points[owners][:, None, :]), np.inf)
     distance[candidates == owners[:, None]] = np.inf
+    between = np.full((*candidates.shape, candidates.shape[1]), np.inf, dtype=np.float32)
+    for k in range(pruned, candidates.shape[1]):
+        between[:, k, : k + 1] = between[:, : k + 1, k] = _squares(vectors[:, : k + 1] - vectors[:, k : k + 1])
     kept = np.full((len(owners), count), -1)
     rows = np.arange(len(owners))
     for k in range(count):
@@ -129,27 +138,30 @@ def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray,
         there = np.isfinite(distance[rows, nearest])
         if not there.any():
             break
-        chosen = candidates[rows, nearest]
-        kept[there, k] = chosen[there]
-        between = _distances(points, candidates, points[chosen])
-        distance[(relaxation**2 * between <= distance) | (candidates == chosen[:, None])] = np.inf
+        kept[there, k] = candidates[rows, nearest][there]
+        distance[relaxation**2 * between[rows, nearest] <= distance] = np.inf
+        distance[rows, nearest] = np.inf
     return kept
 
 
 def build_graph(points: np.ndarray, rules: GraphRules) -> tuple[np.ndarray, int]:
     """Edges (-1: none) of each point, and the point nearest to the centre, where searches start."""
-    start = int(_distances(points, np.arange(len(points))[None], points.mean(axis=0, keepdims=True)).argmin())
+    start = int(_squares(points - points.mean(axis=0)).argmin())
     random = np.random.default_rng(len(points))
     edges = np.full((len(points), rules.edges), -1)
     edges[:, : rules.edges // 4] = random.integers(0, len(points), (len(points), rules.edges // 4))
+    pruned = np.zeros(len(points), dtype=bool)
     for some in np.array_split(random.permutation(len(points)), max(1, len(points) // 256)):
         near, _ = beam_search(points, edges, start, points[some], rules.build_beam)
-        edges[some] = robust_prune(points, some, np.concatenate([near, edges[some]], axis=1), rules.edges, rules.relaxation)
-        _add_back_edges(points, edges, some, rules)
+        for part in np.array_split(np.arange(len(some)), max(1, len(some) // 64)):
+            owners = some[part]
+            edges[owners] = robust_prune(points, owners, np.concatenate([near[part], edges[owners]], axis=1), rules.edges, rules.relaxation)
+        pruned[some] = True
+        _add_back_edges(points, edges, pruned, some, rules)
     return edges, start
 
 
-def _add_back_edges(points: np.ndarray, edges: np.ndarray, some: np.ndarray, rules: GraphRules) -> None:
+def _add_back_edges(points: np.ndarray, edges: np.ndarray, pruned: np.ndarray, some: np.ndarray, rules: GraphRules) -> None:
     """Let the new neighbours point back, pruning the edges of each that gains any."""
     target = edges[some].ravel()
     source = np.repeat(some, edges.shape[1])[target >= 0]
@@ -160,9 +172,14 @@ def _add_back_edges(points: np.ndarray, edges: np.ndarray, some: np.ndarray, rul
     place = np.arange(len(target)) - np.repeat(first, counts)
     gained = np.full((len(owners), int(counts.max()) if len(owners) else 0), -1)
     gained[np.repeat(np.arange(len(owners)), counts), place] = source
-    for part in np.array_split(np.arange(len(owners)), max(1, len(owners) // 512)):
-        width = int(counts[part].max()) if len(part) else 0
-        edges[owners[part]] = robust_prune(points, owners[part], np.concatenate([edges[owners[part]], gained[part, :width]], axis=1), rules.edges, rules.relaxation)
+    by_count = np.argsort(counts, kind="stable")  # so that a part is hardly wider than its rows need
+    for before in (False, True):
+        rows = by_count[pruned[owners[by_count]] == before]
+        for part in np.array_split(rows, max(1, len(rows) // 64)):
+            width = int(counts[part].max()) if len(part) else 0
+            candidates = np.concatenate([edges[owners[part]], gained[part, :width]], axis=1)
+            edges[owners[part]] = robust_prune(points, owners[part], candidates, rules.edges, rules.relaxation, rules.edges if before else 0)
+    pruned[owners] = True
 
 
 def _builder(rules: GraphRules):

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 LONG_RUN = r"[A-Za-z0-9+/_=-]{20,}"
-# Any text that holds a span of some kind matches this.
-ANY = rf"(?i:passw|secret|token|api_?key)|{LONG_RUN}"
+# A text that holds an assigned secret has one of these in lower case.  Those of other kinds are long runs.
+_KEYWORDS = ("passw", "secret", "token", "api_key", "apikey")
 
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
 _SIZE = len(_ALPHABET) + 1
@@ -97,13 +99,17 @@ def labelled_samples(documents: DataFrame, text_col: str = "text", texts: int =
     return fixed_samples(documents.sparkSession).union(found)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """(start, end, value) of the leftmost non-overlapping matches, in code points.
+def _marked(text: Column, pattern: str) -> Column:
+    """The text with a mark before and after each of the leftmost non-overlapping matches."""
+    return F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}")
 
-    Matches are set off by marks.  The text is cut there, so every second part is a
-    match; every second mark stands at a start, moved on by the marks before it.
+
+def _matches(marked: Column) -> Column:
+    """(start, end, value) of the matches that are set off by marks, in code points.
+
+    The text is cut at the marks, so every second part is a match; every second
+    mark stands at a start, moved on by the marks before it.
     Nothing is built up match by match, so long lists take time in proportion."""
-    marked = F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}")
     parts = F.split(marked, _MARK)
     marks = F.array_compact(F.transform(F.split(marked, ""), lambda c, i: F.when(c == _MARK, i)))
     starts = F.transform(F.filter(marks, lambda _, i: i % 2 == 0), lambda at, i: at - 2 * i)
@@ -114,7 +120,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def _covered(text: Column, pattern: str, counts: Callable[[Column], Column] = lambda _: F.lit(True)) -> Column:
     """The text with each match that counts covered, character by character."""
-    parts = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
+    parts = F.split(_marked(text, pattern), _MARK)
     return F.array_join(F.transform(parts, lambda p, i: F.when((i % 2 == 1) & counts(p), F.repeat(F.lit(_COVER), F.length(p))).otherwise(p)), "")
 
 
@@ -143,17 +149,21 @@ def find_secrets(documents: DataFrame, model: SecretModel, text_col: str = "text
     # The caller's columns travel in one struct, where their names can't clash with those used here.
     rows = documents.drop(spans_col).select(F.struct("*").alias("row"))
     raw = F.col("row")[text_col]
-    text = F.translate(raw, _MARK + _COVER, _OTHER * 2)
+    long = raw.rlike(LONG_RUN)
+    some = long | reduce(or_, [F.contains(F.lower(raw), F.lit(k)) for k in _KEYWORDS])
+    # Steps use the columns of the step before several times, so each has its own select, which computes them once.
+    texts = rows.select("row", F.when(some, F.translate(raw, _MARK + _COVER, _OTHER * 2)).alias("text"), long.alias("long"))
+    text = F.col("text")
+    free = _marked(_covered(_covered(_covered(text, ASSIGN, _assigned), ACCESS), HEX), _FREE_RUN)
+    kinds = [_marked(text, p).alias(k) for k, p in zip(KINDS, (ASSIGN, ACCESS, HEX))]
+    marked = texts.select("row", *kinds, F.when(F.col("long"), free).alias("free"))
 
     def spans(matches: Column, kind: str) -> Column:
         return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind")))
 
-    assigned = F.filter(_matches(text, ASSIGN), lambda m: _assigned(m["value"]))
-    base = F.concat(spans(assigned, "assign"), spans(_matches(text, ACCESS), "access"), spans(_matches(text, HEX), "hex"))
-    some = F.coalesce(raw.rlike(ANY), F.lit(False))
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    free = _matches(_covered(_covered(_covered(text, ASSIGN, _assigned), ACCESS), HEX), _FREE_RUN)
-    found = rows.select("row", F.when(some, base).otherwise(none).alias("base"), F.when(raw.rlike(LONG_RUN), free).alias("free"))
+    assigned = F.filter(_matches(F.col("assign")), lambda m: _assigned(m["value"]))
+    base = F.concat(spans(assigned, "assign"), *[spans(_matches(F.col(k)), k) for k in ("access", "hex")])
+    found = marked.select("row", base.cast("array<struct<start:int,rank:int,end:int,kind:string>>").alias("base"), _matches(F.col("free")).alias("free"))
     random = spans(F.filter("free", lambda r: _randomness(r["value"], model) >= model.threshold), "random")
     every = F.when(F.size("free") > 0, F.concat("base", random)).otherwise(F.col("base"))
     return found.select("row.*", F.array_sort(every).alias(spans_col))

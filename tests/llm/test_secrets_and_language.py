@@ -62,6 +62,21 @@ def test_a_long_list_of_checksums(spark):
     assert [(s.start, s.end) for s in found] == [(41 * i, 41 * i + 40) for i in range(30_000)]
 
 
+def test_each_pattern_marks_a_text_once(spark):
+    texts = spark.createDataFrame([("some text",)], "text string")
+    found = find_secrets(texts, fit_secrets(fixed_samples(spark)))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 7  # three kinds, and four steps to long runs outside of these
+
+
+def test_keywords_count_in_any_case_and_marks_are_text(spark):
+    texts = [None, "", "PassWord=abcdef", "APIKEY: abcdef", "api_Key:abcde", "\x01\x03 SECRET=abcdef \x02", "pass word=abcdef", "tokens=abcdef"]
+    found = find_secrets(spark.createDataFrame([(t,) for t in texts], "text string"), fit_secrets(fixed_samples(spark))).collect()
+    spans = {r.text: [(s.start, s.end, s.kind) for s in r.secrets] for r in found}
+    assert spans == {t: [(start, end, kind) for start, _, end, kind in plain_base(t or "")] for t in texts}
+    assert sum(map(len, spans.values())) == 3
+
+
 def words_of(text: str | None) -> list[str]:
     return [w.decode() for w in (text or "").encode().lower().split()] + ["\n"]
 

@@ -94,15 +94,15 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
     best = np.full((len(queries), width), start)
     distance = np.full((len(queries), width), np.inf, dtype=np.float32)
     distance[:, 0] = _squares(points[start] - queries)
-    followed = np.zeros((len(queries), width), dtype=bool)
+    waiting = distance.copy()  # infinite for points already followed
     met[:, start] = True
     while len(rows):
-        waiting = np.where(followed[rows], np.inf, distance[rows])
-        nearest = waiting.argmin(axis=1)
-        rows, nearest = (x[np.isfinite(waiting[np.arange(len(rows)), nearest])] for x in (rows, nearest))
+        nearest = waiting[rows].argmin(axis=1)
+        there = np.isfinite(waiting[rows, nearest])
+        rows, nearest = rows[there], nearest[there]
         if not len(rows):
             break
-        followed[rows, nearest] = True
+        waiting[rows, nearest] = np.inf
         ahead = edges[best[rows, nearest]]
         fresh = (ahead >= 0) & ~met[rows[:, None], ahead]
         query, column = np.nonzero(fresh)
@@ -110,11 +110,13 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
         met[rows[query], point] = True
         reached = np.full(fresh.shape, np.inf, dtype=np.float32)
         reached[query, column] = _squares(points[point] - queries[rows[query]])
-        all_distance = np.concatenate([distance[rows], reached], axis=1)
+        better = (reached < distance[rows, -1:]).any(axis=1)  # other queries keep the points they have
+        gaining, ahead, reached = rows[better], ahead[better], reached[better]
+        all_distance = np.concatenate([distance[gaining], reached], axis=1)
         keep = np.argsort(all_distance, axis=1, kind="stable")[:, :width]
-        distance[rows] = np.take_along_axis(all_distance, keep, axis=1)
-        best[rows] = np.take_along_axis(np.concatenate([best[rows], ahead], axis=1), keep, axis=1)
-        followed[rows] = np.take_along_axis(np.concatenate([followed[rows], np.zeros_like(fresh)], axis=1), keep, axis=1)
+        distance[gaining] = np.take_along_axis(all_distance, keep, axis=1)
+        best[gaining] = np.take_along_axis(np.concatenate([best[gaining], ahead], axis=1), keep, axis=1)
+        waiting[gaining] = np.take_along_axis(np.concatenate([waiting[gaining], reached], axis=1), keep, axis=1)
     return best, distance
 
 

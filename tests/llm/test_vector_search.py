@@ -30,6 +30,28 @@ def test_pruning_again_only_needs_the_new_candidates():
     assert robust_prune(points, owners, both, 6, 1.2, pruned=6).tolist() == [plain_prune(points, o, c, 6, 1.2) for o, c in enumerate(both)]
 
 
+def plain_walk(points, edges, start, query, width):
+    """One query's walk, point by point."""
+    far = ((points - query) ** 2).sum(axis=1)
+    best, met, followed = [start], {start}, set()
+    while waiting := [p for p in best if p not in followed]:
+        followed.add(waiting[0])
+        ahead = {int(p) for p in edges[waiting[0]] if p >= 0} - met
+        met |= ahead
+        best = sorted([*best, *ahead], key=lambda p: far[p])[:width]
+    return best
+
+
+def test_walks_match_a_plain_version():
+    random = np.random.default_rng(4)
+    points, queries = (random.normal(size=(n, 6)).astype(np.float32) for n in (400, 30))
+    edges, start = build_graph(points, GraphRules(edges=6, build_beam=8))
+    for width in (5, 500):
+        near, distance = beam_search(points, edges, start, queries, width)
+        got = [n[np.isfinite(d)].tolist() for n, d in zip(near, distance, strict=True)]
+        assert got == [plain_walk(points, edges, start, q, width) for q in queries]
+
+
 def test_a_walk_takes_each_distance_once(monkeypatch):
     points = np.random.default_rng(2).normal(size=(300, 8)).astype(np.float32)
     edges, start = build_graph(points, GraphRules())
